@@ -97,6 +97,13 @@ REPORT_COLUMNS = REPORT_COLUMNS_SCHEMA.fieldNames()
 STORED_REPORT = T.StructType([_f("id", T.LongType(), "report row id")] + REPORT_COLUMNS_SCHEMA.fields)
 STORED_REPORT_COLUMNS = STORED_REPORT.fieldNames()
 REPORT_REQUIRED = [f.name for f in STORED_REPORT.fields if not f.nullable]
+# Columns a refresh refuses to publish with NULLs: ids, keys and counts, which the report
+# itself produces. Customer attributes, money and favourites pass through values the
+# warehouse accepts as NULL (a NULL birthday or price in a source); their declared NOT NULL
+# rules are counted and recorded beside each run instead of blocking it.
+REPORT_BLOCKING = ["id", "customer_id", "report_period", "count_order", "count_order_created",
+                   "count_order_in_progress", "count_order_delivery", "count_order_done",
+                   "count_order_not_done"]
 
 LOAD_LOG = T.StructType(
     [
