@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql import types as T
 
 # Share of the monthly spend the platform keeps.
 PLATFORM_RATE = Decimal("0.1")
@@ -65,7 +66,7 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc_lower_trim(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
 
