@@ -99,9 +99,15 @@ def run_load(spark: SparkSession, batch_root: str, warehouse_root: str, stamp: d
     run = run_folder(spark, batch_root, warehouse_root, stamp)
     if snapshots.is_committed(spark, run):
         return run
-    stored = read_warehouse(spark, warehouse_root)
+    load_staged(spark, stage_batch(spark, batch_root), read_warehouse(spark, warehouse_root), run, stamp,
+                touch_unchanged=touch_unchanged, meta={"batch": batch_root, "warehouse": warehouse_root})
+    return run
+
 
-    staged_path = snapshots.write_table(stage_batch(spark, batch_root), f"{run}/_staging", "staged")
+def load_staged(spark: SparkSession, staged_rows: DataFrame, stored: dict[str, DataFrame], run: str,
+                stamp: dt.datetime, touch_unchanged: bool = False, meta: dict | None = None) -> str:
+    """Merge staged 19-column rows into the `stored` warehouse and publish it under `run`."""
+    staged_path = snapshots.write_table(staged_rows, f"{run}/_staging", "staged")
     staged = spark.read.parquet(staged_path)
     snapshots.write_table(wd.reject_null_key_rows(staged), f"{run}/_quarantine", "rejected_rows")
     accepted = wd.accepted_rows(staged)
@@ -116,7 +122,7 @@ def run_load(spark: SparkSession, batch_root: str, warehouse_root: str, stamp: d
     fact = upsert(stored["f_order"], keyed, FACT_MATCH_KEY, ["order_completion_date", "order_status"], stamp,
                   "order_id", touch_unchanged=touch_unchanged)
     snapshots.write_table(fact, run, "f_order")
-    snapshots.commit(spark, run, {"stamp": stamp.isoformat(), "batch": batch_root, "warehouse": warehouse_root})
+    snapshots.commit(spark, run, {"stamp": stamp.isoformat(), **(meta or {})})
     return run
 
 
