@@ -35,8 +35,11 @@ def assign_surrogate_keys(new: DataFrame, keys: list[str], id_col: str, start_af
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_last() for k in keys]
     pid: Column = F.spark_partition_id().cast("long")
+    # Materialise the input once: range partitioning samples its input in a separate job,
+    # which would otherwise recompute the whole lineage of `new`.
+    rows = new.checkpoint(eager=True)
     indexed = (
-        new.repartitionByRange(n, *order)
+        rows.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", pid)
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(pid, _POS_BITS))
