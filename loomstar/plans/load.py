@@ -220,6 +220,11 @@ def source_orphan_orders(spark: SparkSession, root: str) -> DataFrame:
     return wd.source_orphan_orders(read_sources(spark, root))
 
 
+def rejected_rows_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each source delivers with a NULL natural key, counted per source and reason."""
+    return wd.rejected_rows_by_source(read_sources(spark, root))
+
+
 def cross_source_orders(spark: SparkSession, root: str) -> DataFrame:
     """Order match keys present in two or more sources."""
     return wd.cross_source_orders(read_sources(spark, root))

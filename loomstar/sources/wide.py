@@ -93,6 +93,14 @@ def reject_null_key_rows(staged: DataFrame) -> DataFrame:
     return staged.where(has_null_key()).select(_null_list(NATURAL_KEY_COLS).alias("reason"), *W)
 
 
+def rejected_rows_by_source(sources: dict[str, DataFrame]) -> DataFrame:
+    """Per source and reason: the source's conformed order rows (repeats kept) that the load
+    quarantines because a natural-key column is NULL, so the feed can be fixed upstream."""
+    parts = [rows.where(has_null_key()).select(F.lit(tag).alias("source"), _null_list(NATURAL_KEY_COLS).alias("reason"))
+             for tag, rows in source_rows(sources).items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def accepted_rows(staged: DataFrame) -> DataFrame:
     """Staged rows whose natural keys are all present."""
     return staged.where(~has_null_key())

@@ -178,3 +178,17 @@ def test_decimal_mean_is_exact(spark):
                                "total decimal(25,2), n bigint")
     got = [r[0] for r in df.select(half_away_mean("total", "n")).collect()]
     assert got == [Decimal("1.01"), Decimal("0.03"), Decimal("-0.03")]
+
+
+def test_rejected_rows_by_source_counts_null_keys(spark):
+    from collections import Counter
+
+    root = data_root("odd")
+    got = {(r.source, r.reason): r.rows for r in load.rejected_rows_by_source(spark, root).collect()}
+    want = Counter()
+    for tag, rows in wide.source_rows(load.read_sources(spark, root)).items():
+        for r in rows.collect():
+            missing = [c for c in wide.NATURAL_KEY_COLS if getattr(r, c) is None]
+            if missing:
+                want[(tag, ",".join(missing))] += 1
+    assert got == dict(want)
