@@ -62,9 +62,9 @@ def stage_batch(spark: SparkSession, batch_root: str) -> DataFrame:
     return wd.unify_sources(read_sources(spark, batch_root))
 
 
-def dimension_members(accepted: DataFrame, key: list[str], attrs: list[str]) -> DataFrame:
+def dimension_members(rows: DataFrame, key: list[str], attrs: list[str]) -> DataFrame:
     """One member per natural key; among several attribute sets the smallest is taken."""
-    return one_per_key(accepted.select(*key, *attrs), key)
+    return one_per_key(rows.select(*key, *attrs), key)
 
 
 def resolve_dimension_keys(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -114,7 +114,7 @@ def load_staged(spark: SparkSession, staged_rows: DataFrame, stored: dict[str, D
 
     merged: dict[str, DataFrame] = {}
     for name, id_col, key, attrs in DIMENSIONS:
-        members = dimension_members(accepted, key, attrs)
+        members = dimension_members(wd.with_key(staged, key), key, attrs)
         nxt = upsert(stored[name], members, key, attrs, stamp, id_col, touch_unchanged=touch_unchanged)
         merged[name] = spark.read.parquet(snapshots.write_table(nxt, run, name))
 
@@ -240,7 +240,7 @@ def new_customer_keys(spark: SparkSession, root: str) -> DataFrame:
     """Ids the next load gives to the batch's new customer members: above the largest stored
     id, unique, and the same on every rerun."""
     stored = read_warehouse(spark, root)["d_customer"]
-    pairs = wd.accepted_rows(stage_batch(spark, root)).select(*wd.CUSTOMER_KEY).distinct()
+    pairs = wd.with_key(stage_batch(spark, root), wd.CUSTOMER_KEY).select(*wd.CUSTOMER_KEY).distinct()
     new = pairs.join(stored.select(*wd.CUSTOMER_KEY), wd.CUSTOMER_KEY, "left_anti")
     return assign_surrogate_keys(new, wd.CUSTOMER_KEY, "customer_id", max_id(stored, "customer_id")) \
         .select(*wd.CUSTOMER_KEY, "customer_id")

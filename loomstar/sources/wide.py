@@ -102,10 +102,15 @@ def rejected_rows_by_source(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def accepted_rows(staged: DataFrame) -> DataFrame:
-    """Staged rows whose natural keys are all present."""
+    """Staged rows whose natural keys are all present (the rows that can become facts)."""
     return staged.where(~has_null_key())
 
 
+def with_key(staged: DataFrame, key: list[str]) -> DataFrame:
+    """Staged rows whose `key` columns are all present (the rows that can supply members)."""
+    return staged.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
+
+
 # Entity definitions: (entity, key columns, attribute columns).
 ENTITIES = [
     ("craftsman", CRAFTSMAN_KEY, ["craftsman_address", "craftsman_birthday"]),
@@ -147,12 +152,11 @@ def source_key_conflicts(staged: DataFrame) -> DataFrame:
     Distinct (key, attributes) first, then a count per key: two shuffles, each bounded by the
     number of distinct members rather than by the order count of a hot key.
     """
-    clean = accepted_rows(staged)
     entities = ENTITIES + [("order", ORDER_MATCH_KEY, ["order_completion_date", "order_status"])]
     parts = []
     for entity, key, attrs in entities:
         parts.append(
-            clean.select(*key, *attrs).distinct()
+            with_key(staged, key).select(*key, *attrs).distinct()
             .groupBy(*key).agg(F.count(F.lit(1)).alias("variants"))
             .where("variants >= 2")
             .select(F.lit(entity).alias("entity"), key_text(key).alias("key_text"), "variants")

@@ -123,11 +123,12 @@ def test_load_warehouse_contract_and_replay(spark):
         new_ids = [r[0] for r in after[name].select(id_col).collect()]
         assert len(new_ids) == len(set(new_ids)) and old_ids <= set(new_ids)
         assert all(i > max(old_ids) for i in set(new_ids) - old_ids)
-    # Every accepted staged member is in its dimension.
-    staged = wide.accepted_rows(load.stage_batch(spark, root))
+    # Every staged member with a complete key is in its dimension, whatever the rest of its row.
+    staged = load.stage_batch(spark, root)
     for name, key in [("d_customer", wide.CUSTOMER_KEY), ("d_craftsman", wide.CRAFTSMAN_KEY),
                       ("d_product", wide.PRODUCT_KEY)]:
-        assert staged.select(*key).distinct().join(after[name], key, "left_anti").count() == 0
+        members = wide.with_key(staged, key).select(*key).distinct()
+        assert members.join(after[name], key, "left_anti").count() == 0
     # Replaying the same batch on the loaded warehouse changes no row and no stamp.
     replay = load.run_load(spark, root, run, T2)
     again = read_warehouse(spark, replay)
