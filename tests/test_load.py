@@ -193,3 +193,48 @@ def test_rejected_rows_by_source_counts_null_keys(spark):
             if missing:
                 want[(tag, ",".join(missing))] += 1
     assert got == dict(want)
+
+
+NK = ["customer_name", "customer_email", "craftsman_name", "craftsman_email", "product_name",
+      "product_description", "product_price"]
+MERGED_FACT_SQL = f"""
+WITH staged AS ({UNION_SQL}),
+batch AS (
+    SELECT * FROM (
+        SELECT {", ".join(NK)}, order_created_date, order_completion_date, order_status,
+               row_number() OVER (PARTITION BY {", ".join(NK)}, order_created_date
+                                  ORDER BY order_completion_date DESC NULLS LAST, order_status ASC NULLS LAST) AS rn
+        FROM staged WHERE {" AND ".join(c + " IS NOT NULL" for c in NK)}
+    ) WHERE rn = 1),
+stored AS (
+    SELECT u.customer_name, u.customer_email, c.craftsman_name, c.craftsman_email, p.product_name,
+           p.product_description, p.product_price, f.order_created_date, f.order_completion_date,
+           f.order_status, f.load_dttm
+    FROM f_order f
+    LEFT JOIN d_customer u ON u.customer_id = f.customer_id
+    LEFT JOIN d_craftsman c ON c.craftsman_id = f.craftsman_id
+    LEFT JOIN d_product p ON p.product_id = f.product_id),
+updated AS (
+    SELECT s.customer_name, s.customer_email, s.craftsman_name, s.craftsman_email, s.product_name,
+           s.product_description, s.product_price, s.order_created_date,
+           CASE WHEN b.rn IS NULL THEN s.order_completion_date ELSE b.order_completion_date END AS order_completion_date,
+           CASE WHEN b.rn IS NULL THEN s.order_status ELSE b.order_status END AS order_status,
+           CASE WHEN b.rn IS NOT NULL AND (s.order_completion_date IS DISTINCT FROM b.order_completion_date
+                                          OR s.order_status IS DISTINCT FROM b.order_status)
+                THEN TIMESTAMPTZ '2027-01-01 02:00:00+00' ELSE s.load_dttm END AS load_dttm
+    FROM stored s LEFT JOIN batch b
+      ON {" AND ".join(f"s.{c} = b.{c}" for c in NK)} AND s.order_created_date = b.order_created_date),
+inserted AS (
+    SELECT {", ".join("b." + c for c in NK)}, b.order_created_date, b.order_completion_date, b.order_status,
+           TIMESTAMPTZ '2027-01-01 02:00:00+00' AS load_dttm
+    FROM batch b WHERE NOT EXISTS (
+        SELECT 1 FROM stored s WHERE {" AND ".join(f"s.{c} = b.{c}" for c in NK)}
+          AND s.order_created_date = b.order_created_date))
+SELECT * FROM updated UNION ALL SELECT * FROM inserted
+"""
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_load_warehouse_matches_merge_sql(spark, sf):
+    root = data_root(sf)
+    assert_same(load.load_warehouse(spark, root, T1), duck(root), MERGED_FACT_SQL)
