@@ -238,3 +238,38 @@ SELECT * FROM updated UNION ALL SELECT * FROM inserted
 def test_load_warehouse_matches_merge_sql(spark, sf):
     root = data_root(sf)
     assert_same(load.load_warehouse(spark, root, T1), duck(root), MERGED_FACT_SQL)
+
+
+def _merged_dimension_sql(table, key, attrs):
+    cols = key + attrs
+    return f"""
+WITH staged AS ({UNION_SQL}),
+members AS (
+    SELECT * FROM (
+        SELECT DISTINCT {", ".join(cols)} FROM staged WHERE {" AND ".join(k + " IS NOT NULL" for k in key)}
+    ) QUALIFY row_number() OVER (PARTITION BY {", ".join(key)}
+                                 ORDER BY {", ".join(a + " ASC NULLS FIRST" for a in attrs)}) = 1),
+updated AS (
+    SELECT {", ".join("d." + k for k in key)},
+           {", ".join(f"CASE WHEN m.{key[0]} IS NULL THEN d.{a} ELSE m.{a} END AS {a}" for a in attrs)},
+           CASE WHEN m.{key[0]} IS NOT NULL AND ({" OR ".join(f"d.{a} IS DISTINCT FROM m.{a}" for a in attrs)})
+                THEN TIMESTAMPTZ '2027-01-01 02:00:00+00' ELSE d.load_dttm END AS load_dttm
+    FROM {table} d LEFT JOIN members m ON {" AND ".join(f"d.{k} = m.{k}" for k in key)}),
+inserted AS (
+    SELECT {", ".join("m." + c for c in cols)}, TIMESTAMPTZ '2027-01-01 02:00:00+00' AS load_dttm
+    FROM members m WHERE NOT EXISTS (
+        SELECT 1 FROM {table} d WHERE {" AND ".join(f"d.{k} = m.{k}" for k in key)}))
+SELECT {", ".join(cols)}, load_dttm FROM updated UNION ALL SELECT {", ".join(cols)}, load_dttm FROM inserted
+"""
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("table, key, attrs", [
+    ("d_customer", wide.CUSTOMER_KEY, ["customer_address", "customer_birthday"]),
+    ("d_craftsman", wide.CRAFTSMAN_KEY, ["craftsman_address", "craftsman_birthday"]),
+    ("d_product", wide.PRODUCT_KEY, ["product_type"]),
+])
+def test_dimension_merges_match_sql(spark, sf, table, key, attrs):
+    root = data_root(sf)
+    merged = read_warehouse(spark, load.run_load(spark, root, root, T1))[table].select(*key, *attrs, "load_dttm")
+    assert_same(merged, duck(root), _merged_dimension_sql(table, key, attrs))
