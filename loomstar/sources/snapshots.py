@@ -71,18 +71,36 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
 
 
 def commit(spark: SparkSession, folder: str, meta: dict) -> None:
-    """Publish a run folder: write its marker (a one-line JSON dataset) after all tables."""
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True, default=str),)], "meta string") \
-        .coalesce(1).write.mode("overwrite").text(f"{folder}/{COMMIT_MARKER}")
+    """Publish a run folder: write its marker (one line of JSON) after all tables.
+
+    The marker is written under a temporary name and renamed, so readers never see a
+    half-written marker.
+    """
+    fs, final = _fs_path(spark, f"{folder}/{COMMIT_MARKER}")
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{COMMIT_MARKER}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(json.dumps(meta, sort_keys=True, default=str).encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final):
+        fs.delete(final, True)
+    fs.rename(tmp, final)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/{COMMIT_MARKER}/_SUCCESS")
+    return exists(spark, f"{folder}/{COMMIT_MARKER}")
 
 
 def read_commit(spark: SparkSession, folder: str) -> dict:
-    row = spark.read.text(f"{folder}/{COMMIT_MARKER}").first()
-    return json.loads(row[0])
+    fs, p = _fs_path(spark, f"{folder}/{COMMIT_MARKER}")
+    stream = fs.open(p)
+    try:
+        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return json.loads(bytes(data).decode("utf-8"))
 
 
 def latest_committed(spark: SparkSession, base: str) -> str | None:
