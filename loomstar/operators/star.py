@@ -6,7 +6,9 @@ customer join d_customer *after* aggregating: the hot wholesale customer then co
 per month instead of a tenth of the fact flowing through one join partition. The product and
 craftsman joins happen at order grain because they feed the measures; AQE's skew-join split
 handles a hot product or craftsman, and turns either join into a broadcast when the runtime
-size of the dimension is small.
+size of the dimension is small. Where the customer join has to happen at order grain, the
+customers holding a large share of the fact are joined through a bounded broadcast
+(`skew.split_hot_join`) so their orders are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.functions import completion_days, latest_stamp, report_period
+from loomstar.operators.skew import hot_keys, split_hot_join
 
 STAMPS = ["order_load_dttm", "customer_load_dttm", "craftsman_load_dttm", "product_load_dttm"]
 
@@ -71,7 +74,8 @@ def joined_orders(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, cu
                   drop_undated: bool = True) -> DataFrame:
     """Order lines restricted to customers present in d_customer, at order grain."""
     lines = order_lines(fact, products, craftsmen, drop_undated=drop_undated)
-    return lines.join(existing_customers(customers), "customer_id", "left_semi")
+    return split_hot_join(lines, existing_customers(customers), "customer_id", "left_semi",
+                          hot=hot_keys(fact, "customer_id"))
 
 
 def order_detail(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, customers: DataFrame) -> DataFrame:
@@ -82,7 +86,8 @@ def order_detail(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, cus
         "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
         F.col("load_dttm").alias("customer_load_dttm"),
     )
-    return lines.join(cust, "customer_id").select(
+    joined = split_hot_join(lines, cust, "customer_id", hot=hot_keys(fact, "customer_id"))
+    return joined.select(
         "order_id", "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
         "product_id", "product_price", "product_type", "craftsman_id", "completion_days", "order_status",
         "report_period", *STAMPS,
@@ -99,7 +104,7 @@ def changed_orders(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, c
     cust = customers.select("customer_id", F.col("load_dttm").alias("customer_load_dttm"))
     newest = latest_stamp("lines_stamp", "customer_load_dttm")
     return (
-        lines.join(cust, "customer_id")
+        split_hot_join(lines, cust, "customer_id", hot=hot_keys(fact, "customer_id"))
         .select("order_id", "customer_id", newest.alias("newest_stamp"))
         .where(F.col("newest_stamp") > F.lit(mark))
     )

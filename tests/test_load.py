@@ -273,3 +273,19 @@ def test_dimension_merges_match_sql(spark, sf, table, key, attrs):
     root = data_root(sf)
     merged = read_warehouse(spark, load.run_load(spark, root, root, T1))[table].select(*key, *attrs, "load_dttm")
     assert_same(merged, duck(root), _merged_dimension_sql(table, key, attrs))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_split_hot_join_equals_plain_join(spark, how):
+    from collections import Counter
+
+    from loomstar.operators.skew import hot_keys, split_hot_join
+
+    # One key holds most rows, one key is missing from the small side, and one row has no key.
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 1), (None, 1), (4, 2)],
+                                "k bigint, v bigint")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d"), (None, "n")], "k bigint, w string")
+    assert hot_keys(big, "k", 0.5) == [1]
+    got = split_hot_join(big, small, "k", how, fraction=0.5)
+    want = big.join(small, "k", how)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.select(*got.columns).collect())
