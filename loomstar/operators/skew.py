@@ -15,18 +15,30 @@ from pyspark.sql import functions as F
 
 DEFAULT_HOT_FRACTION = 0.001
 
+# Hot keys per (plan, key, fraction). The list only decides how rows are routed, never which
+# rows a join returns, so a list computed earlier for the same plan is always safe to reuse.
+_HOT_CACHE: dict[tuple, list] = {}
+_HOT_CACHE_SIZE = 64
+
 
 def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> list:
     """Non-NULL values of `key` holding at least `fraction` of the rows of `df` (at most
     1 / fraction values). Counts are combined map-side, so the hot key never lands whole in
     one task."""
+    cache_key = (df.semanticHash(), key, fraction)
+    if cache_key in _HOT_CACHE:
+        return _HOT_CACHE[cache_key]
     total = df.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(fraction * total))
-    rows = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold) \
-        .select(key).limit(int(1 / fraction) + 1).collect()
-    return [r[0] for r in rows]
+    hot: list = []
+    if total:
+        threshold = max(1, int(fraction * total))
+        rows = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold) \
+            .select(key).limit(int(1 / fraction) + 1).collect()
+        hot = [r[0] for r in rows]
+    if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
+        _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
+    _HOT_CACHE[cache_key] = hot
+    return hot
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", hot: list | None = None,
