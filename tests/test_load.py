@@ -111,7 +111,7 @@ def test_surrogate_keys_equal_sorted_rank_after_max(spark):
     assert {(r.name, r.id) for r in again.collect()} == set(got)
 
 
-def test_load_warehouse_contract_and_replay(spark):
+def test_load_keeps_ids_and_replay_changes_nothing(spark):
     root = data_root("sf0.001")
     run = load.run_load(spark, root, root, T1)
     after = read_warehouse(spark, run)
@@ -143,9 +143,9 @@ def test_rerun_after_stop_gives_same_warehouse(spark):
     # A stopped run leaves tables without a commit marker; the rerun rewrites them.
     spark.range(3).write.mode("overwrite").parquet(f"{folder}/f_order.parquet")
     run = load.run_load(spark, root, root, T2)
-    reference = read_warehouse(spark, load.run_load(spark, root, root, T1))
+    expected = read_warehouse(spark, load.run_load(spark, root, root, T1))
     fact = read_warehouse(spark, run)["f_order"].drop("load_dttm")
-    assert fact.exceptAll(reference["f_order"].drop("load_dttm")).count() == 0
+    assert fact.exceptAll(expected["f_order"].drop("load_dttm")).count() == 0
 
 
 def test_new_customer_keys_laws(spark):
