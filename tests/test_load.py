@@ -289,3 +289,15 @@ def test_split_hot_join_equals_plain_join(spark, how):
     got = split_hot_join(big, small, "k", how, fraction=0.5)
     want = big.join(small, "k", how)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.select(*got.columns).collect())
+
+
+def test_touch_unchanged_restamps_matched_rows(spark):
+    d = dt.date
+    stored = _dim(spark, [(1, "A", "street", d(1990, 1, 1), "a@x.test", OLD)])
+    batch = spark.createDataFrame([("A", "street", d(1990, 1, 1), "a@x.test")],
+                                  "customer_name string, customer_address string, customer_birthday date, "
+                                  "customer_email string")
+    attrs = ["customer_address", "customer_birthday"]
+    same = upsert(stored, batch, wide.CUSTOMER_KEY, attrs, T1, "customer_id").collect()[0]
+    touched = upsert(stored, batch, wide.CUSTOMER_KEY, attrs, T1, "customer_id", touch_unchanged=True).collect()[0]
+    assert same.load_dttm.year == 2025 and touched.load_dttm.year == 2027
