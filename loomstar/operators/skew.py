@@ -1,15 +1,19 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A sort-merge join sends every row of a key to one task, so a customer holding a third of all
-orders would put a third of the fact through one task. `split_hot_join` finds the keys that
-hold at least `fraction` of the big side's rows (there can be at most 1 / fraction of them,
-which bounds what is broadcast), joins those rows against a broadcast of just the matching
-rows of the small side, and joins all other rows with an ordinary shuffle join. The union of
-the two parts equals the plain join, NULL keys included.
+orders would put a third of the fact through one task. `split_hot_join` salts the hot keys:
+it finds the keys holding at least `fraction` of the big side's rows (at most 1 / fraction of
+them), gives each big-side row of such a key a salt in [0, salts) from a hash of chosen
+columns, replicates only those keys' small-side rows once per salt, and joins on (key, salt).
+Every big-side row meets exactly one replica, so the result equals the plain join (NULL keys
+included), the big side is read once, and the replicated rows are bounded by
+(1 / fraction) * salts * rows per key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,19 +45,55 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) ->
     return hot
 
 
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", hot: list | None = None,
-                   fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
-    """`big.join(small, key, how)` with the hot keys of `big` joined through a broadcast.
+def table_hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> list:
+    """Hot keys of the Parquet table `df` reads from, for a `df` that is a filtered or joined
+    subset of one table: the keys are counted on a plain re-read of its input files, so every
+    subset of one table shares one cached list. A key hot in the table but not in the subset
+    is merely salted without need; an input spread over several tables gets no list (the
+    join then falls back to Spark's own skew handling)."""
+    files = df.inputFiles()
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    if not files or len(folders) != 1:
+        return []
+    return hot_keys(df.sparkSession.read.parquet(*sorted(files)).select(key), key, fraction)
+
+
+def broadcastable(df: DataFrame) -> bool:
+    """Whether Catalyst's size estimate of `df` is within the broadcast-join threshold, i.e.
+    Spark will broadcast it and no key skew can reach a shuffle."""
+    try:
+        session = df.sparkSession._jsparkSession
+        threshold = int(session.sessionState().conf().autoBroadcastJoinThreshold())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return False
+    return 0 < threshold and size <= threshold
 
-    `small` must hold each key at most a bounded number of times (a dimension or a key set),
-    so the broadcast part has at most len(hot) keys' rows. Supports inner, left, left_semi and
+
+def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                   hot: list | Callable[[], list] | None = None, fraction: float = DEFAULT_HOT_FRACTION,
+                   salts: int | None = None, salt_cols: list[str] | None = None) -> DataFrame:
+    """`big.join(small, key, how)` with the hot keys of `big` spread over `salts` partitions.
+
+    When `small` is small enough to broadcast the plain join is returned: a broadcast join
+    does not shuffle `big` by key, so skew cannot hurt it. Otherwise the hot keys (`hot`, a
+    list or a function computing one; by default counted on `big`) are salted. `small` must
+    hold each key a bounded number of times (a dimension or a key set). `salt_cols` (default:
+    all of `big`'s columns) feed the deterministic salt. Supports inner, left, left_semi and
     left_anti joins.
     """
+    if broadcastable(small):
+        return big.join(small, key, how)
+    if callable(hot):
+        hot = hot()
     hot = hot_keys(big, key, fraction) if hot is None else hot
     if not hot:
         return big.join(small, key, how)
+    n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_big = big.where(F.col(key).isNull() | ~is_hot)
-    cold_part = cold_big.join(small.where(F.col(key).isNull() | ~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    cols = [F.col(c) for c in (salt_cols or big.columns)]
+    salted_big = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*cols), F.lit(n))).otherwise(F.lit(0)).cast("int"))
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_salt", F.explode(replicas))
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")

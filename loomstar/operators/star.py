@@ -4,11 +4,11 @@ A "joined order" is an f_order row whose customer, craftsman and product ids all
 dimension row. Customer existence and attributes are per customer, so jobs that group by
 customer join d_customer *after* aggregating: the hot wholesale customer then costs one row
 per month instead of a tenth of the fact flowing through one join partition. The product and
-craftsman joins happen at order grain because they feed the measures; AQE's skew-join split
-handles a hot product or craftsman, and turns either join into a broadcast when the runtime
-size of the dimension is small. Where the customer join has to happen at order grain, the
-customers holding a large share of the fact are joined through a bounded broadcast
-(`skew.split_hot_join`) so their orders are spread over all tasks.
+craftsman joins happen at order grain because they feed the measures; products and craftsmen
+holding a large share of the fact are salted, and Spark still broadcasts either dimension
+when it is small. Where the customer join has to happen at order grain, the
+customers holding a large share of the fact are salted (`skew.split_hot_join`) so their
+orders are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.functions import completion_days, latest_stamp, report_period
-from loomstar.operators.skew import hot_keys, split_hot_join
+from loomstar.operators.skew import split_hot_join, table_hot_keys
 
 STAMPS = ["order_load_dttm", "customer_load_dttm", "craftsman_load_dttm", "product_load_dttm"]
 
@@ -48,12 +48,16 @@ def order_lines(
         p = products.select("product_id", "product_price", "product_type",
                             F.col("load_dttm").alias("product_load_dttm"))
         c = craftsmen.select("craftsman_id", F.col("load_dttm").alias("craftsman_load_dttm"))
-        joined = f.join(p, "product_id").join(c, "craftsman_id")
+        craftsman_how = "inner"
     else:
         f = f.select(*f_cols)
         p = products.select("product_id", "product_price", "product_type")
         c = craftsmen.select("craftsman_id")
-        joined = f.join(p, "product_id").join(c, "craftsman_id", "left_semi")
+        craftsman_how = "left_semi"
+    with_product = split_hot_join(f, p, "product_id", hot=lambda: table_hot_keys(fact, "product_id"),
+                                  salt_cols=["order_id"])
+    joined = split_hot_join(with_product, c, "craftsman_id", craftsman_how,
+                            hot=lambda: table_hot_keys(fact, "craftsman_id"), salt_cols=["order_id"])
     out = [
         "order_id", "customer_id", "craftsman_id", "product_id", "product_price", "product_type",
         "order_created_date", completion_days().alias("completion_days"), "order_status",
@@ -75,7 +79,7 @@ def joined_orders(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, cu
     """Order lines restricted to customers present in d_customer, at order grain."""
     lines = order_lines(fact, products, craftsmen, drop_undated=drop_undated)
     return split_hot_join(lines, existing_customers(customers), "customer_id", "left_semi",
-                          hot=hot_keys(fact, "customer_id"))
+                          hot=lambda: table_hot_keys(fact, "customer_id"), salt_cols=["order_id"])
 
 
 def order_detail(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, customers: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def order_detail(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, cus
         "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
         F.col("load_dttm").alias("customer_load_dttm"),
     )
-    joined = split_hot_join(lines, cust, "customer_id", hot=hot_keys(fact, "customer_id"))
+    joined = split_hot_join(lines, cust, "customer_id", hot=lambda: table_hot_keys(fact, "customer_id"), salt_cols=["order_id"])
     return joined.select(
         "order_id", "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
         "product_id", "product_price", "product_type", "craftsman_id", "completion_days", "order_status",
@@ -104,7 +108,7 @@ def changed_orders(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, c
     cust = customers.select("customer_id", F.col("load_dttm").alias("customer_load_dttm"))
     newest = latest_stamp("lines_stamp", "customer_load_dttm")
     return (
-        split_hot_join(lines, cust, "customer_id", hot=hot_keys(fact, "customer_id"))
+        split_hot_join(lines, cust, "customer_id", hot=lambda: table_hot_keys(fact, "customer_id"), salt_cols=["order_id"])
         .select("order_id", "customer_id", newest.alias("newest_stamp"))
         .where(F.col("newest_stamp") > F.lit(mark))
     )

@@ -286,9 +286,18 @@ def test_split_hot_join_equals_plain_join(spark, how):
                                 "k bigint, v bigint")
     small = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d"), (None, "n")], "k bigint, w string")
     assert hot_keys(big, "k", 0.5) == [1]
-    got = split_hot_join(big, small, "k", how, fraction=0.5)
-    want = big.join(small, "k", how)
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.select(*got.columns).collect())
+    want = Counter(tuple(r) for r in big.join(small, "k", how).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Without broadcasting, the hot key takes the salted path.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = split_hot_join(big, small, "k", how, fraction=0.5, salts=4)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        rows = Counter(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "_salt" in plan
+    assert rows == want
 
 
 def test_touch_unchanged_restamps_matched_rows(spark):
