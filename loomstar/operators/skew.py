@@ -45,7 +45,7 @@ def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) ->
     return hot
 
 
-def table_hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> list:
+def table_hot_keys(df: DataFrame, key: str | list[str], fraction: float = DEFAULT_HOT_FRACTION) -> list:
     """Hot keys of the Parquet table `df` reads from, for a `df` that is a filtered or joined
     subset of one table: the keys are counted on a plain re-read of its input files, so every
     subset of one table shares one cached list. A key hot in the table but not in the subset
@@ -55,7 +55,10 @@ def table_hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTI
     folders = {f.rsplit("/", 1)[0] for f in files}
     if not files or len(folders) != 1:
         return []
-    return hot_keys(df.sparkSession.read.parquet(*sorted(files)).select(key), key, fraction)
+    table = df.sparkSession.read.parquet(*sorted(files))
+    if isinstance(key, str):
+        return hot_keys(table.select(key), key, fraction)
+    return hot_keys(table.select(F.xxhash64(*key).alias("_key_hash")), "_key_hash", fraction)
 
 
 def broadcastable(df: DataFrame) -> bool:
@@ -70,30 +73,40 @@ def broadcastable(df: DataFrame) -> bool:
     return 0 < threshold and size <= threshold
 
 
-def split_hot_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+def split_hot_join(big: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner",
                    hot: list | Callable[[], list] | None = None, fraction: float = DEFAULT_HOT_FRACTION,
                    salts: int | None = None, salt_cols: list[str] | None = None) -> DataFrame:
     """`big.join(small, key, how)` with the hot keys of `big` spread over `salts` partitions.
 
     When `small` is small enough to broadcast the plain join is returned: a broadcast join
     does not shuffle `big` by key, so skew cannot hurt it. Otherwise the hot keys (`hot`, a
-    list or a function computing one; by default counted on `big`) are salted. `small` must
-    hold each key a bounded number of times (a dimension or a key set). `salt_cols` (default:
-    all of `big`'s columns) feed the deterministic salt. Supports inner, left, left_semi and
-    left_anti joins.
+    list or a function computing one; by default counted on `big`) are salted. A key of
+    several columns is recognised by a 64-bit hash of its columns (a collision only salts one
+    more key). `small` must hold each key a bounded number of times (a dimension or a key
+    set). `salt_cols` (default: all of `big`'s columns) feed the deterministic salt. Supports
+    inner, left, left_semi and left_anti joins.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     if broadcastable(small):
-        return big.join(small, key, how)
+        return big.join(small, keys, how)
+    if len(keys) > 1:
+        big = big.withColumn("_key_hash", F.xxhash64(*keys))
+        small = small.withColumn("_key_hash", F.xxhash64(*keys))
+        probe = "_key_hash"
+    else:
+        probe = keys[0]
     if callable(hot):
         hot = hot()
-    hot = hot_keys(big, key, fraction) if hot is None else hot
+    hot = hot_keys(big, probe, fraction) if hot is None else hot
     if not hot:
-        return big.join(small, key, how)
+        return big.join(small, keys, how).drop("_key_hash")
     n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot)
-    cols = [F.col(c) for c in (salt_cols or big.columns)]
+    is_hot = F.col(probe).isin(hot)
+    cols = [F.col(c) for c in (salt_cols or [c for c in big.columns if c != "_key_hash"])]
     salted_big = big.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(*cols), F.lit(n))).otherwise(F.lit(0)).cast("int"))
     replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
     salted_small = small.withColumn("_salt", F.explode(replicas))
-    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+    if len(keys) > 1:
+        salted_small = salted_small.drop("_key_hash")
+    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt", "_key_hash")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.operators.keys import assign_surrogate_keys, max_id
+from loomstar.operators.skew import split_hot_join, table_hot_keys
 from loomstar.operators.upsert import one_per_key, upsert
 from loomstar.sources import snapshots
 from loomstar.sources import wide as wd
@@ -73,13 +74,15 @@ def resolve_dimension_keys(staged: DataFrame, dims: dict[str, DataFrame]) -> Dat
     u = dims["d_customer"].select("customer_id", *wd.CUSTOMER_KEY)
     p = dims["d_product"].select("product_id", *wd.PRODUCT_KEY)
     rows = staged.select("order_created_date", "order_completion_date", "order_status", *wd.NATURAL_KEY_COLS)
-    return (
-        rows.join(c, wd.CRAFTSMAN_KEY)
-        .join(u, wd.CUSTOMER_KEY)
-        .join(p, wd.PRODUCT_KEY)
-        .select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
-                "order_status")
-    )
+    salt = wd.NATURAL_KEY_COLS + ["order_created_date", "order_completion_date", "order_status"]
+    with_c = split_hot_join(rows, c, wd.CRAFTSMAN_KEY, hot=lambda: table_hot_keys(staged, wd.CRAFTSMAN_KEY),
+                            salt_cols=salt)
+    with_u = split_hot_join(with_c, u, wd.CUSTOMER_KEY, hot=lambda: table_hot_keys(staged, wd.CUSTOMER_KEY),
+                            salt_cols=salt)
+    with_p = split_hot_join(with_u, p, wd.PRODUCT_KEY, hot=lambda: table_hot_keys(staged, wd.PRODUCT_KEY),
+                            salt_cols=salt)
+    return with_p.select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
+                         "order_status")
 
 
 def one_fact_per_key(keyed: DataFrame) -> DataFrame:

@@ -310,3 +310,24 @@ def test_touch_unchanged_restamps_matched_rows(spark):
     same = upsert(stored, batch, wide.CUSTOMER_KEY, attrs, T1, "customer_id").collect()[0]
     touched = upsert(stored, batch, wide.CUSTOMER_KEY, attrs, T1, "customer_id", touch_unchanged=True).collect()[0]
     assert same.load_dttm.year == 2025 and touched.load_dttm.year == 2027
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_split_hot_join_on_several_key_columns(spark, how):
+    from collections import Counter
+
+    from loomstar.operators.skew import split_hot_join
+
+    big = spark.createDataFrame([("a", "x", i) for i in range(200)] + [("b", "y", 1), ("c", None, 2)],
+                                "n string, e string, v bigint")
+    small = spark.createDataFrame([("a", "x", 10), ("b", "y", 20), ("c", None, 30)], "n string, e string, id bigint")
+    want = Counter(tuple(r) for r in big.join(small, ["n", "e"], how).collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = split_hot_join(big, small, ["n", "e"], how, fraction=0.5, salts=4)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        rows = Counter(tuple(r) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "_salt" in plan and rows == want
