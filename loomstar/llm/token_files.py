@@ -18,7 +18,10 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,10 @@ from tokenizers import Tokenizer
 from loomstar.sources.snapshots import work_root
 
 FRAME_BYTES = 1 << 20
+KNOWN_WORDS = 300_000
+# Byte-level vocabularies write each byte as a visible character: bytes without one are numbered
+# from 256 on.
+_BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 _SKIPPABLE, _SEEK_TABLE, _SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 
 
@@ -108,23 +115,48 @@ def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int, i
         doc, first_id = last, first_id + size // 4
 
 
+@lru_cache(maxsize=1)
 def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
-    """Encode texts with a tokenizer that drops white space and never joins tokens across it.
+    """Encode texts with a byte-level tokenizer that drops white space, folds case and keeps runs
+    of letters apart from everything else, so that no token reaches across them.
 
-    Each distinct run between spaces or line ends is then encoded once per task and reused.
+    Each distinct run between spaces or line ends is then encoded once and reused, also by later
+    tasks of the same worker process. Plain words go straight to the tokenizer's model, without
+    the normalisation and splitting that they don't need.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps all cores busy
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    model = tokenizer.model
     known: dict[str, bytes] = {}
 
+    def pack(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def encode_chunk(chunk: str) -> bytes:
+        word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in (".", ",") else (chunk, "")
+        if word.isascii():
+            word = letters = word.lower()
+            plain = word.isalpha()
+        elif plain := word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            letters = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        if not plain:
+            return pack(tokenizer.encode(chunk, add_special_tokens=False).ids)
+        ids = known.get(word)
+        if ids is None:
+            ids = known[word] = pack([token.id for token in model.tokenize(letters)])
+        return ids + marks[mark]
+
+    marks = {mark: pack(tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ("", ".", ",")}
+
     def encode(text: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
-        new = list(set(chunks).difference(known))
+        new = set(chunks).difference(known)
         if new:
-            if len(known) > 500_000:
+            if len(known) > KNOWN_WORDS:
                 known.clear()
-                new = list(set(chunks))
-            for chunk, ids in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[chunk] = np.array(ids.ids, "<u4").tobytes()
+                new = set(chunks)
+            for chunk in new:
+                known[chunk] = encode_chunk(chunk)
         return b"".join(map(known.__getitem__, chunks))
 
     return encode
