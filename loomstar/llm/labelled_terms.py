@@ -22,20 +22,25 @@ def sample_per_class(rows: DataFrame, label: str, most: int) -> DataFrame:
 
 
 class TermHasher:
-    """Maps words to slots through `terms`, remembering the words seen in this task."""
+    """Maps words to slots through `terms`, remembering the words seen in this task.
 
-    def __init__(self, slots: int, terms: Callable[[bytes], list[bytes]]):
-        self.slots, self.terms = slots, terms
-        self.known: dict[bytes, list[int]] = {}
+    With `useful`, one byte for each slot, all others are left out.
+    """
+
+    def __init__(self, slots: int, terms: Callable[[bytes], list[bytes]], useful: bytes | None = None):
+        self.slots, self.terms, self.useful = slots, terms, useful
+        self.known: dict[bytes, tuple[int, ...]] = {}
 
     def __call__(self, words: set[bytes]) -> np.ndarray:
         """Distinct slots of all terms of the words, sorted."""
-        if len(self.known) > 500_000:
+        if len(self.known) > 100_000:
             self.known.clear()
         found: set[int] = set()
         for word in words:
             slots = self.known.get(word)
             if slots is None:
-                slots = self.known[word] = [zlib.crc32(t) % self.slots for t in self.terms(word)]
-            found.update(slots)
+                every = (zlib.crc32(t) % self.slots for t in self.terms(word))
+                slots = self.known[word] = tuple(every if self.useful is None else (s for s in every if self.useful[s]))
+            if slots:
+                found.update(slots)
         return np.sort(np.fromiter(found, np.int32, len(found)))

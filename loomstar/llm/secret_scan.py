@@ -220,7 +220,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         def is_secret(token: str) -> bool:
             verdict = known.get(token)
             if verdict is None:
-                if len(known) > 200_000:
+                if len(known) > 100_000:
                     known.clear()
                 plain = ordinary.score(token)
                 verdict = known[token] = any((s := a.score(token)) > plain and s >= a.floor for a in formats.values())

@@ -122,15 +122,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts get the score of a text without terms. Without labels every score is 0.
     """
-    model = train(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = TermHasher(SLOTS, _terms)
+        model = shared.value
+        hasher = TermHasher(SLOTS, _terms, model and bytes((model.weights != 0) | model.vectors.any(axis=1)))
         for batch in batches:
-            margins = np.array([shared.value.margin(hasher(set(alnum_words(raw)))) if shared.value else -np.inf
+            margins = np.array([model.margin(hasher(set(alnum_words(raw)))) if model else -np.inf
                                 for _, raw in ids_and_bytes(batch)])
-            scores = 1 / (1 + np.exp(-np.clip(margins, -500, 500))) if shared.value else np.zeros(len(margins))
+            scores = 1 / (1 + np.exp(-np.clip(margins, -500, 500))) if model else np.zeros(len(margins))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32))],
                                              names=["doc_id", "score", "predicted"])
 
