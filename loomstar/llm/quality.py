@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
         group = group.sort_values(["good", "doc_id"])
         x, y = np.stack([np.frombuffer(b, np.float32) for b in group["x"]]), group["good"].to_numpy()
         if not y.any() or y.all():
-            return pd.DataFrame({"parts": []})
+            return pd.DataFrame({"parts": pd.Series(dtype=object)})
         model = QualityModel.fit(x[y == 1], x[y == 0], min(prior, 0.98))
         return pd.DataFrame({"parts": [[p.ravel().tolist() for p in model.parts]]})
 
