@@ -1,3 +1,5 @@
+"""Invented documents that the tests of this folder share."""
+
 import os
 import random
 

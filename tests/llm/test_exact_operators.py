@@ -8,6 +8,7 @@ import struct
 import numpy as np
 import pytest
 import xxhash
+from made_up_corpus import corpus, docs, no_docs, tokenizer_file  # fixtures
 from pyarrow import fs
 from tokenizers import Tokenizer
 

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 
 from loomstar.llm import quality, toxicity, vector_search
-from tests.llm.conftest import prose
+from made_up_corpus import corpus, docs, no_docs, prose  # fixtures too
 
 
 def accuracy(scored, truth, held_out):
