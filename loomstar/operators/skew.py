@@ -12,8 +12,6 @@ included), the big side is read once, and the replicated rows are bounded by
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,88 +23,43 @@ _HOT_CACHE: dict[tuple, list] = {}
 _HOT_CACHE_SIZE = 64
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = DEFAULT_HOT_FRACTION) -> list:
-    """Non-NULL values of `key` holding at least `fraction` of the rows of `df` (at most
-    1 / fraction values). Counts are combined map-side, so the hot key never lands whole in
-    one task."""
-    cache_key = (df.semanticHash(), key, fraction)
+def hot_keys(df: DataFrame, key: str | list[str], fraction: float = DEFAULT_HOT_FRACTION) -> list:
+    """Values of `key` that hold at least `fraction` of the rows of `df`, so at most 1 / fraction.
+
+    A key of several columns is given by its 64-bit hash. Only the key columns are read, and
+    counts are combined before the shuffle, so a hot key never lands whole in one task.
+    """
+    keys = df.select((F.col(key) if isinstance(key, str) else F.xxhash64(*key)).alias("_key"))
+    cache_key = (keys.semanticHash(), fraction)
     if cache_key in _HOT_CACHE:
         return _HOT_CACHE[cache_key]
-    total = df.count()
-    hot: list = []
-    if total:
-        threshold = max(1, int(fraction * total))
-        rows = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold) \
-            .select(key).limit(int(1 / fraction) + 1).collect()
-        hot = [r[0] for r in rows]
+    least = max(1, int(fraction * keys.count()))
+    hot = [r["_key"] for r in keys.groupBy("_key").count().where((F.col("count") >= least) & F.col("_key").isNotNull()).collect()]
     if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
         _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
     _HOT_CACHE[cache_key] = hot
     return hot
 
 
-def table_hot_keys(df: DataFrame, key: str | list[str], fraction: float = DEFAULT_HOT_FRACTION) -> list:
-    """Hot keys of the Parquet table `df` reads from, for a `df` that is a filtered or joined
-    subset of one table: the keys are counted on a plain re-read of its input files, so every
-    subset of one table shares one cached list. A key hot in the table but not in the subset
-    is merely salted without need; an input spread over several tables gets no list (the
-    join then falls back to Spark's own skew handling)."""
-    files = df.inputFiles()
-    folders = {f.rsplit("/", 1)[0] for f in files}
-    if not files or len(folders) != 1:
-        return []
-    table = df.sparkSession.read.parquet(*sorted(files))
-    if isinstance(key, str):
-        return hot_keys(table.select(key), key, fraction)
-    return hot_keys(table.select(F.xxhash64(*key).alias("_key_hash")), "_key_hash", fraction)
-
-
-def broadcastable(df: DataFrame) -> bool:
-    """Whether Catalyst's size estimate of `df` is within the broadcast-join threshold, i.e.
-    Spark will broadcast it and no key skew can reach a shuffle."""
-    try:
-        session = df.sparkSession._jsparkSession
-        threshold = int(session.sessionState().conf().autoBroadcastJoinThreshold())
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return False
-    return 0 < threshold and size <= threshold
-
-
 def split_hot_join(big: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner",
-                   hot: list | Callable[[], list] | None = None, fraction: float = DEFAULT_HOT_FRACTION,
+                   hot: list | None = None, fraction: float = DEFAULT_HOT_FRACTION,
                    salts: int | None = None, salt_cols: list[str] | None = None) -> DataFrame:
     """`big.join(small, key, how)` with the hot keys of `big` spread over `salts` partitions.
 
-    When `small` is small enough to broadcast the plain join is returned: a broadcast join
-    does not shuffle `big` by key, so skew cannot hurt it. Otherwise the hot keys (`hot`, a
-    list or a function computing one; by default counted on `big`) are salted. A key of
-    several columns is recognised by a 64-bit hash of its columns (a collision only salts one
-    more key). `small` must hold each key a bounded number of times (a dimension or a key
-    set). `salt_cols` (default: all of `big`'s columns) feed the deterministic salt. Supports
-    inner, left, left_semi and left_anti joins.
+    `hot` defaults to the hot keys counted on `big`; pass those of a table that `big` derives
+    from to count once for several joins. A key of several columns is recognised by its hash (a
+    collision only salts one more key). `small` must hold each key a bounded number of times (a
+    dimension or a key set). `salt_cols` (default: all of `big`'s columns) feed the
+    deterministic salt. Supports inner, left, left_semi and left_anti joins. The plan does not
+    depend on the size of either side; Spark still broadcasts a small one.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if broadcastable(small):
-        return big.join(small, keys, how)
-    if len(keys) > 1:
-        big = big.withColumn("_key_hash", F.xxhash64(*keys))
-        small = small.withColumn("_key_hash", F.xxhash64(*keys))
-        probe = "_key_hash"
-    else:
-        probe = keys[0]
-    if callable(hot):
-        hot = hot()
-    hot = hot_keys(big, probe, fraction) if hot is None else hot
+    hot = hot_keys(big, key, fraction) if hot is None else hot
     if not hot:
-        return big.join(small, keys, how).drop("_key_hash")
+        return big.join(small, keys, how)
     n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(probe).isin(hot)
-    cols = [F.col(c) for c in (salt_cols or [c for c in big.columns if c != "_key_hash"])]
-    salted_big = big.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*cols), F.lit(n))).otherwise(F.lit(0)).cast("int"))
+    is_hot = (F.col(key) if isinstance(key, str) else F.xxhash64(*keys)).isin(hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*(salt_cols or big.columns)), F.lit(n))).otherwise(F.lit(0))
     replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn("_salt", F.explode(replicas))
-    if len(keys) > 1:
-        salted_small = salted_small.drop("_key_hash")
-    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt", "_key_hash")
+    return big.withColumn("_salt", salt.cast("int")) \
+        .join(small.withColumn("_salt", F.explode(replicas)), [*keys, "_salt"], how).drop("_salt")

@@ -22,12 +22,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstar import schemas
 from loomstar.operators.keys import assign_surrogate_keys, max_id
-from loomstar.operators.skew import split_hot_join, table_hot_keys
+from loomstar.operators.skew import hot_keys, split_hot_join
 from loomstar.operators.upsert import one_per_key, upsert
 from loomstar.sources import snapshots
 from loomstar.sources import wide as wd
-from loomstar.sources.tables import read_sources, read_warehouse
+from loomstar.sources.tables import SOURCE_SCHEMAS, read_sources, read_warehouse, table_path
 
 FACT_MATCH_KEY = ["product_id", "craftsman_id", "customer_id", "order_created_date"]
 
@@ -59,8 +60,21 @@ def now_stamp() -> dt.datetime:
 
 
 def stage_batch(spark: SparkSession, batch_root: str) -> DataFrame:
-    """The unified, distinct 19-column rows of one batch (lazy)."""
-    return wd.unify_sources(read_sources(spark, batch_root))
+    """The unified, distinct 19-column rows of one batch.
+
+    They are written once for each state of the source files; every merge and audit of the
+    batch reads them from there.
+    """
+    return spark.read.parquet(f"{_staging(spark, batch_root)}/staged.parquet")
+
+
+def _staging(spark: SparkSession, batch_root: str) -> str:
+    tag = snapshots.input_tag(snapshots.content_tag(spark, *(table_path(batch_root, t) for t in SOURCE_SCHEMAS)), code_tag())
+    folder = f"{snapshots.work_root(spark)}/loomstar/staging-{tag}"
+    if not snapshots.is_committed(spark, folder):
+        snapshots.write_table(wd.unify_sources(read_sources(spark, batch_root)), folder, "staged")
+        snapshots.commit(spark, folder, {"batch": batch_root})
+    return folder
 
 
 def dimension_members(rows: DataFrame, key: list[str], attrs: list[str]) -> DataFrame:
@@ -75,11 +89,11 @@ def resolve_dimension_keys(staged: DataFrame, dims: dict[str, DataFrame]) -> Dat
     p = dims["d_product"].select("product_id", *wd.PRODUCT_KEY)
     rows = staged.select("order_created_date", "order_completion_date", "order_status", *wd.NATURAL_KEY_COLS)
     salt = wd.NATURAL_KEY_COLS + ["order_created_date", "order_completion_date", "order_status"]
-    with_c = split_hot_join(rows, c, wd.CRAFTSMAN_KEY, hot=lambda: table_hot_keys(staged, wd.CRAFTSMAN_KEY),
+    with_c = split_hot_join(rows, c, wd.CRAFTSMAN_KEY, hot=hot_keys(staged, wd.CRAFTSMAN_KEY),
                             salt_cols=salt)
-    with_u = split_hot_join(with_c, u, wd.CUSTOMER_KEY, hot=lambda: table_hot_keys(staged, wd.CUSTOMER_KEY),
+    with_u = split_hot_join(with_c, u, wd.CUSTOMER_KEY, hot=hot_keys(staged, wd.CUSTOMER_KEY),
                             salt_cols=salt)
-    with_p = split_hot_join(with_u, p, wd.PRODUCT_KEY, hot=lambda: table_hot_keys(staged, wd.PRODUCT_KEY),
+    with_p = split_hot_join(with_u, p, wd.PRODUCT_KEY, hot=hot_keys(staged, wd.PRODUCT_KEY),
                             salt_cols=salt)
     return with_p.select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
                          "order_status")
@@ -92,7 +106,8 @@ def one_fact_per_key(keyed: DataFrame) -> DataFrame:
 
 
 def run_folder(spark: SparkSession, batch_root: str, warehouse_root: str, stamp: dt.datetime) -> str:
-    tag = snapshots.input_tag(batch_root, warehouse_root, code_tag())
+    inputs = [table_path(batch_root, t) for t in SOURCE_SCHEMAS] + [table_path(warehouse_root, t) for t in schemas.WAREHOUSE]
+    tag = snapshots.input_tag(snapshots.content_tag(spark, *inputs), code_tag())
     return f"{snapshots.work_root(spark)}/loomstar/warehouse-{tag}/{stamp_name(stamp)}"
 
 
@@ -199,13 +214,15 @@ def join_source_external(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unify_sources(spark: SparkSession, root: str) -> DataFrame:
-    """The staged batch: distinct 19-column rows of all four sources."""
+    """The staged batch as written: distinct 19-column rows of all four sources."""
     return stage_batch(spark, root)
 
 
 def reject_null_key_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows that no merge can match because a natural-key column is NULL."""
-    return wd.reject_null_key_rows(stage_batch(spark, root))
+    """Staged rows that no merge can match because a natural-key column is NULL, as written to
+    the quarantine folder beside the staged batch."""
+    folder = f"{_staging(spark, root)}/_quarantine"
+    return spark.read.parquet(snapshots.write_table(wd.reject_null_key_rows(stage_batch(spark, root)), folder, "rejected_rows"))
 
 
 def distinct_dimension_members(spark: SparkSession, root: str) -> DataFrame:

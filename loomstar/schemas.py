@@ -77,11 +77,11 @@ REPORT_COLUMNS_SCHEMA = T.StructType(
         _f("customer_birthday", T.DateType(), "customer birthday"),
         _f("customer_email", T.StringType(), "customer email"),
         _f("customer_money", MONEY, "amount the customer spent in the month"),
-        _f("platform_money", T.LongType(), "platform earnings from the customer's purchases in the month (10% of spend)"),
+        _f("platform_money", T.LongType(), "fee kept by the marketplace: a tenth of customer_money, rounded half up"),
         _f("count_order", T.LongType(), "number of the customer's orders in the month"),
         _f("avg_price_order", T.DecimalType(10, 2), "mean price of one order in the month"),
         _f("median_time_order_completed", T.DecimalType(10, 1),
-           "median days from creation to completion of the month's orders", nullable=True),
+           "typical wait for a finished order: middle value of its days until completion", nullable=True),
         _f("top_product_category", T.StringType(), "the customer's most ordered product category"),
         _f("top_craftsman_id", T.LongType(), "the customer's most ordered craftsman; ties to the smallest id"),
         _f("count_order_created", T.LongType(), "orders in status created"),
@@ -89,7 +89,7 @@ REPORT_COLUMNS_SCHEMA = T.StructType(
         _f("count_order_delivery", T.LongType(), "orders in delivery"),
         _f("count_order_done", T.LongType(), "orders done"),
         _f("count_order_not_done", T.LongType(), "orders with a status other than done"),
-        _f("report_period", T.StringType(), "report period, year and month of creation (YYYY-MM)"),
+        _f("report_period", T.StringType(), "calendar month in which the orders were placed, as YYYY-MM"),
     ]
 )
 REPORT_COLUMNS = REPORT_COLUMNS_SCHEMA.fieldNames()

@@ -15,6 +15,7 @@ import json
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -41,6 +42,17 @@ def input_tag(*parts: str) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:12]
 
 
+def content_tag(spark: SparkSession, *paths: str) -> str:
+    """Tag of the files now under `paths`: changes with any file's name, size or modification time.
+
+    Spark lists the files; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("file")) \
+        .agg(F.count("file"), F.sum("file")).first()
+    return input_tag(*paths, *map(str, state))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

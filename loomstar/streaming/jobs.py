@@ -26,7 +26,7 @@ from loomstar.functions import report_period
 from loomstar.plans import load as ld
 from loomstar.sources import snapshots
 from loomstar.sources import wide as wd
-from loomstar.sources.tables import ALL_SCHEMAS, conform, read_warehouse, table_path
+from loomstar.sources.tables import ALL_SCHEMAS, conform, read_sources, read_warehouse, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -87,17 +87,21 @@ def stream_wide_to_staging(spark: SparkSession, root: str) -> DataFrame:
     folder = stream_folder(spark, "wide_to_staging", root)
     staging = f"{folder}/staging"
 
+    def staged() -> DataFrame:
+        # With its schema given, a folder that a stop left without data files reads as empty.
+        return spark.read.schema(T.StructType([*schemas.WIDE.fields, T.StructField("epoch", T.LongType())])).parquet(staging)
+
     def batch(df: DataFrame, epoch: int) -> None:
         rows = wd.read_source_wide(df).distinct()
         if snapshots.exists(spark, staging):
-            earlier = spark.read.parquet(staging).where(F.col("epoch") != epoch).drop("epoch")
+            earlier = staged().where(F.col("epoch") != epoch).drop("epoch")
             rows = rows.subtract(earlier)
         rows.write.mode("overwrite").parquet(f"{staging}/epoch={epoch}")
 
     _run(read_stream(spark, root, "source1_craft_market_wide"), folder, batch)
     if not snapshots.exists(spark, staging):
         return spark.createDataFrame([], schemas.WIDE)
-    return spark.read.parquet(staging).drop("epoch").select(*schemas.WIDE_COLUMNS)
+    return staged().select(*schemas.WIDE_COLUMNS)
 
 
 def stream_customer_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -142,14 +146,18 @@ def stream_changed_customers(spark: SparkSession, root: str, mark: dt.datetime)
     return _result(spark, out, schema)
 
 
-def stream_daily_orders_watermark(spark: SparkSession, root: str, lateness: str = "30 days") -> DataFrame:
-    """Orders per creation day in one-day event-time windows. The watermark trails the newest
-    creation date by `lateness`; rows older than that when they arrive are dropped, and a day
-    is emitted once the watermark has passed it (append mode)."""
+def stream_daily_orders_watermark(spark: SparkSession, root: str, lateness: str = "30 days",
+                                  max_files: int | None = None) -> DataFrame:
+    """Orders per creation day in one-day event-time windows, each order counted once.
+
+    The watermark trails the newest creation date by `lateness`; rows older than that when they
+    arrive are dropped. Days that can still change are in the result too: each micro-batch
+    writes the days that it changed, and a day's newest count holds.
+    """
     folder = stream_folder(spark, "daily_orders_watermark", root, lateness)
-    src = read_stream(spark, root, "source1_craft_market_wide").where(F.col("order_created_date").isNotNull())
+    src = read_stream(spark, root, "source1_craft_market_wide", max_files).where(F.col("order_created_date").isNotNull())
     events = src.select(F.col("order_created_date").cast("timestamp").alias("event_time"), "order_id")
-    counts = (events.withWatermark("event_time", lateness)
+    counts = (events.withWatermark("event_time", lateness).dropDuplicates(["order_id", "event_time"])
               .groupBy(F.window("event_time", "1 day")).agg(F.count(F.lit(1)).alias("orders"))
               .select(F.to_date(F.col("window.start")).alias("order_day"), "orders"))
     out = f"{folder}/result"
@@ -157,34 +165,42 @@ def stream_daily_orders_watermark(spark: SparkSession, root: str, lateness: str
     def batch(df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
-    _run(counts, folder, batch)
+    _run(counts, folder, batch, mode="update")
     if not snapshots.exists(spark, out):
         return spark.createDataFrame([], "order_day date, orders bigint")
-    return spark.read.parquet(out).select("order_day", "orders")
+    return spark.read.schema("order_day date, orders bigint, epoch bigint").parquet(out) \
+        .groupBy("order_day").agg(F.max_by("orders", "epoch").alias("orders"))
 
 
 def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Apply source one as a stream of micro-batch loads into the warehouse under `root`.
+    """Apply the orders of all four sources as micro-batch loads into the warehouse under `root`.
 
-    Each micro-batch is staged and merged exactly like a batch load, against the newest
-    published snapshot, and published as the next snapshot. Its load stamp is the batch's
-    own timestamp, which Spark records with the batch, so a replayed batch rewrites the same
+    The order tables are streamed one after the other; each micro-batch is completed from its
+    source's other tables, staged and merged exactly like a batch load, against the newest
+    published snapshot, and published as the next one. Its load stamp is the batch's own
+    timestamp, which Spark records with the batch, so a replayed batch rewrites the same
     snapshot. Returns the newest fact with natural keys.
     """
     folder = stream_folder(spark, "fact_upsert", root)
     snaps = f"{folder}/snapshots"
-
-    def batch(df: DataFrame, epoch: int) -> None:
-        first = df.select(F.unix_micros(F.current_timestamp()).alias("us")).limit(1).collect()
-        if not first:
-            return
-        stamp = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=first[0]["us"])
-        latest = snapshots.latest_committed(spark, snaps)
-        stored = read_warehouse(spark, latest or root)
-        run = f"{snaps}/{epoch:06d}"
-        if not snapshots.is_committed(spark, run):
-            ld.load_staged(spark, wd.read_source_wide(df).distinct(), stored, run, stamp, meta={"epoch": epoch})
-
-    _run(read_stream(spark, root, "source1_craft_market_wide"), folder, batch)
+    tables = read_sources(spark, root)
+    complete = {
+        "source1_craft_market_wide": wd.read_source_wide,
+        "source2_orders_customers": lambda df: wd.join_source_two(tables["source2_masters_products"], df),
+        "source3_orders": lambda df: wd.join_source_three(df, tables["source3_craftsmans"], tables["source3_customers"]),
+        "external_products_orders": lambda df: wd.join_source_external(df, tables["external_customers"]),
+    }
+    for source, rows_of in complete.items():
+        def batch(df: DataFrame, epoch: int, source=source, rows_of=rows_of) -> None:
+            first = df.select(F.unix_micros(F.current_timestamp()).alias("us")).limit(1).collect()
+            if not first:
+                return
+            stamp = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=first[0]["us"])
+            run = f"{snaps}/{ld.stamp_name(stamp)}-{source}"
+            if not snapshots.is_committed(spark, run):
+                stored = read_warehouse(spark, snapshots.latest_committed(spark, snaps) or root)
+                ld.load_staged(spark, rows_of(df).distinct(), stored, run, stamp, meta={"source": source, "epoch": epoch})
+
+        _run(read_stream(spark, root, source), f"{folder}/{source}", batch)
     latest = snapshots.latest_committed(spark, snaps)
     return ld.fact_with_natural_keys(read_warehouse(spark, latest or root))

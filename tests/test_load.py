@@ -11,7 +11,7 @@ from loomstar.operators.keys import assign_surrogate_keys
 from loomstar.operators.upsert import AmbiguousSource, one_per_key, upsert
 from loomstar.plans import load
 from loomstar.sources import wide
-from loomstar.sources.tables import SchemaMismatch, conform, read_warehouse
+from loomstar.sources.tables import SOURCE_SCHEMAS, SchemaMismatch, conform, read_warehouse
 
 T1 = dt.datetime(2027, 1, 1, 2, 0, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2027, 1, 2, 2, 0, tzinfo=dt.timezone.utc)
@@ -331,3 +331,46 @@ def test_split_hot_join_on_several_key_columns(spark, how):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "_salt" in plan and rows == want
+
+
+def test_key_resolution_with_and_without_broadcasts(spark, scratch_dir):
+    """Also with a batch that is stored in several folders, as a partitioned table is."""
+    from collections import Counter
+
+    from loomstar.operators import skew
+
+    root = data_root("sf0.001")
+    staged = load.stage_batch(spark, root)
+    staged.withColumn("month", F.month("order_created_date")).write.partitionBy("month").parquet(f"{scratch_dir}/staged")
+    stored = read_warehouse(spark, root)
+    want = Counter(map(tuple, load.resolve_dimension_keys(staged, stored).collect()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = spark.read.parquet(f"{scratch_dir}/staged").drop("month")
+        assert skew.hot_keys(parts, wide.CUSTOMER_KEY, 0.05)
+        resolved = load.resolve_dimension_keys(parts, stored)
+        assert "_salt" in resolved._jdf.queryExecution().toString()
+        assert Counter(map(tuple, resolved.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_changed_source_file_gives_a_new_load(spark, scratch_dir):
+    """Same paths and stamp, another content of one source."""
+    import os
+    import shutil
+
+    root = data_root("sf0.001")
+    for name in [*SOURCE_SCHEMAS, *schemas.WAREHOUSE]:
+        shutil.copy(f"{root}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+        os.chmod(f"{scratch_dir}/{name}.parquet", 0o644)
+    first = load.run_load(spark, scratch_dir, scratch_dir, T1)
+    assert load.run_load(spark, scratch_dir, scratch_dir, T1) == first
+    other = spark.read.parquet(f"{root}/source1_craft_market_wide.parquet").limit(10).coalesce(1)
+    other.write.parquet(f"{scratch_dir}/new")
+    part = next(f for f in os.listdir(f"{scratch_dir}/new") if f.startswith("part-"))
+    shutil.copy(f"{scratch_dir}/new/{part}", f"{scratch_dir}/source1_craft_market_wide.parquet")
+    second = load.run_load(spark, scratch_dir, scratch_dir, T1)
+    assert second != first
+    assert read_warehouse(spark, second)["f_order"].count() < read_warehouse(spark, first)["f_order"].count()
