@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm.text import alnum_words, ids_and_bytes
+from loomstar.sources.snapshots import work_root
 
 WINDOW = 13
 BLOCK_WORDS = 1_000_000
@@ -144,6 +145,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing.
     """
     spark = docs.sparkSession
+    work_root(spark)
     pieces = benchmark.select(F.col("item_id").cast("string"), "text") \
         .mapInArrow(_pieces, "item_id string, words binary, n long").distinct().checkpoint()
     total = pieces.agg(F.sum("n")).first()[0] or 0

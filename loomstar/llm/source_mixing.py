@@ -22,7 +22,7 @@ from loomstar.sources.snapshots import work_root
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 NEWTON_STEPS = 60
 
 
