@@ -21,6 +21,7 @@ import uuid
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -133,7 +134,8 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
         return array("I", ids).tobytes()
 
     def encode_chunk(chunk: str) -> bytes:
-        word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in (".", ",") else (chunk, "")
+        word = chunk.rstrip(punctuation)
+        mark = chunk[len(word):]
         if word.isascii():
             word = letters = word.lower()
             plain = word.isalpha()
@@ -144,9 +146,11 @@ def chunk_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
         ids = known.get(word)
         if ids is None:
             ids = known[word] = pack([token.id for token in model.tokenize(letters)])
-        return ids + marks[mark]
-
-    marks = {mark: pack(tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ("", ".", ",")}
+        if not mark:
+            return ids
+        if mark not in known:
+            known[mark] = pack(tokenizer.encode(mark, add_special_tokens=False).ids)
+        return ids + known[mark]
 
     def encode(text: str) -> bytes:
         chunks = text.replace("\n", " ").split(" ")
