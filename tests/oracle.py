@@ -13,7 +13,7 @@ import duckdb
 TABLES = [
     "source1_craft_market_wide", "source2_masters_products", "source2_orders_customers", "source3_orders",
     "source3_craftsmans", "source3_customers", "external_products_orders", "external_customers",
-    "d_craftsman", "d_product", "d_customer", "f_order",
+    "d_craftsman", "d_product", "d_customer", "f_order", "load_quarantine",
 ]
 
 
