@@ -9,16 +9,18 @@ How many leaves to visit is calibrated: for `CALIBRATION` queries the true neigh
 vectors are found by comparison, and visits are widened until `RECALL` of them are reached.
 
 Equal vectors are one entry with its smallest ids; as many are kept as a result can hold, so
-nothing is lost. Leaves are scored in blocks of bounded size.
+nothing is lost. Leaves and their visitors meet in groups of bounded size, which return only
+rows that can still be among the nearest: the fitted sample tells how near those must be.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ CALIBRATION = 200
 RECALL = 0.97
 BLOCK_ROWS = 20_000
 
+PAIRS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+
 
 class KMeansTree:
     """Nodes with a centre and children; a node without children is a leaf."""
@@ -85,23 +89,36 @@ class KMeansTree:
                 heapq.heappush(queue, (-closeness[child], int(child)))
 
 
-def _matrix(column: pd.Series) -> np.ndarray:
-    return np.stack(column.to_numpy()).astype(np.float64)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors of one length as rows of doubles."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1 if len(column) else 0).astype(np.float64)
+
 
+def _nearest_pairs(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray,
+                   vectors: np.ndarray, k: int) -> pa.Table:
+    """query_id, vec_id and score of each query's k nearest rows, itself left out.
 
-def _best(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
-    """The k nearest rows of one block for each query; ties go to the smaller id."""
-    out = []
+    Rows under a query's floor may be missing. Ties go to the smaller id.
+    """
+    found = []
     for at in range(0, len(queries), 256):
-        rough = queries[at:at + 256] @ vectors.T
-        for query_id, query, row in zip(query_ids[at:at + 256], queries[at:at + 256], rough):
-            # The matrix product may round equal pairs differently: settle the order by plain sums.
-            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-            near = np.flatnonzero(row >= least - 1e-9 * (1 + abs(least))) if np.isfinite(least) else np.arange(len(row))
-            scores = (vectors[near] * query).sum(axis=1)
-            order = np.lexsort((ids[near], -scores))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][order], "score": scores[order]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own, some, least = query_ids[at:at + 256], queries[at:at + 256], floors[at:at + 256]
+        rough = some @ vectors.T
+        rough[own[:, None] == ids] = -np.inf
+        if len(ids) > k:
+            least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+        # The matrix product may round equal pairs differently: settle the order by plain sums.
+        query, row = np.nonzero(rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+        other = own[query] != ids[row]
+        query, row = query[other], row[other]
+        scores = (vectors[row] * some[query]).sum(axis=1)
+        order = np.lexsort((ids[row], -scores, query))
+        query, row, scores = query[order], row[order], scores[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append(pa.table([own[query[best]], ids[row[best]], scores[best]], schema=PAIRS))
+    return pa.concat_tables(found) if found else PAIRS.empty_table()
 
 
 def _first(rows: DataFrame, by: str, order: list, k: int) -> DataFrame:
@@ -131,69 +148,85 @@ def search_vectors(vectors: DataFrame, is_query: Callable, k: int = 20) -> DataF
     spark = vectors.sparkSession
     work_root(spark)
     rows = usable_vectors(vectors).checkpoint()
+    vector = rows.schema["embedding"].dataType.simpleString()
     # A query can lose its own id from the list of an equal vector, hence one more than k.
     kept = _first(rows, "embedding", ["vec_id"], k + 1).drop("rank").checkpoint()
     total = kept.count()
-    result = "query_id long, vec_id long, score double"
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = kept.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()
-    points = _matrix(sample["embedding"])
+    sample = kept.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
+    sample_ids, points = sample["vec_id"].to_numpy(), _matrix(sample["embedding"])
     tree = KMeansTree(points, LEAF_ROWS * len(points) / total)
-    shared = spark.sparkContext.broadcast(tree)
+    shared = spark.sparkContext.broadcast((tree, sample_ids, points, tree.leaves_of(points)))
 
-    def place(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            if len(part):
-                yield part.assign(leaf=shared.value.leaves_of(_matrix(part["embedding"])))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                leaf = shared.value[0].leaves_of(_matrix(batch.column(1)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf, pa.int32())], names=["vec_id", "embedding", "leaf"])
 
-    placed = kept.mapInPandas(place, "vec_id long, embedding array<float>, leaf int").checkpoint()
+    placed = kept.mapInArrow(place, f"vec_id long, embedding {vector}, leaf int").checkpoint()
+    sizes = placed.groupBy("leaf").agg(F.count("vec_id").alias("rows")).checkpoint()
+    used = {r["leaf"] for r in sizes.collect()}  # never more leaves than nodes of the tree
     queries = rows.where(is_query(F.col("vec_id"))).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-    visits = _calibrate(placed, queries, tree, k)
-
-    # Leaves are cut into blocks of bounded size; there are never more leaves than sampled vectors.
-    blocks = {r["leaf"]: -(-r["count"] // BLOCK_ROWS) for r in placed.groupBy("leaf").count().collect()}
-
-    def walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            out = []
-            for query_id, query in zip(part["query_id"], part["query"]):
-                order = (leaf for leaf in shared.value.visit(np.asarray(query, np.float64)) if leaf in blocks)
-                out += [(leaf, block, query_id % 64, query_id, query) for leaf, _ in zip(order, range(visits)) for block in range(blocks[leaf])]
-            yield pd.DataFrame(out, columns=["leaf", "block", "part", "query_id", "query"])
-
-    def score(one: pd.DataFrame, two: pd.DataFrame) -> pd.DataFrame:
-        if not len(one) or not len(two):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _best(two["vec_id"].to_numpy(), _matrix(two["embedding"]), one["query_id"].to_numpy(), _matrix(one["query"]), k + 1)
-
-    walks = queries.mapInPandas(walk, "leaf int, block int, part int, query_id long, query array<float>").drop("part")
-    count_of = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))[F.col("leaf")]
-    stored = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), count_of).cast("int"))
-    found = walks.groupBy("leaf", "block").cogroup(stored.groupBy("leaf", "block")).applyInPandas(score, result)
-    nearest = _first(found.where("query_id != vec_id"), "query_id", [F.desc("score"), "vec_id"], k)
-    return nearest.select("query_id", "rank", "vec_id", "score")
-
-
-def _calibrate(placed: DataFrame, queries: DataFrame, tree: KMeansTree, k: int) -> int:
+    visits = _calibrate(placed, queries, tree, used, k)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, sample_ids, points, sample_leaves = shared.value
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
+            vectors = _matrix(batch.column(1))
+            leaves = [list(islice((leaf for leaf in tree.visit(q) if leaf in used), visits)) for q in vectors]
+            # The k-th best sampled vector in the visited leaves is a floor for what can be in the result.
+            seen = np.zeros((len(vectors), len(tree.centres)), bool)
+            for row, visited in zip(seen, leaves):
+                row[visited] = True
+            known = np.where(seen[:, sample_leaves], vectors @ points.T, -np.inf)
+            known[batch.column(0).to_numpy()[:, None] == sample_ids] = -np.inf
+            floor = np.partition(known, -k, axis=1)[:, -k] if len(points) > k else np.full(len(vectors), -np.inf)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(floor), pa.array(leaves, pa.list_(pa.int32()))],
+                                             names=["query_id", "query", "floor", "leaves"])
+
+    walks = queries.mapInArrow(walk, f"query_id long, query {vector}, floor double, leaves array<int>").checkpoint()
+
+    # Leaves with many rows are cut into blocks, and those with many visitors serve them in parts.
+    visitors = walks.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.count("leaf").alias("visitors"))
+    cuts = F.broadcast(sizes.join(visitors, "leaf").select(
+        "leaf", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"), F.ceil(F.col("visitors") / BLOCK_ROWS).alias("parts")).checkpoint())
+    numbers = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    asking = walks.select("query_id", "query", "floor", F.explode("leaves").alias("leaf")).join(cuts, "leaf") \
+        .select("leaf", numbers("blocks").alias("block"), F.pmod(F.xxhash64("query_id"), "parts").alias("part"), "query_id", "query", "floor")
+    stored = placed.join(cuts, "leaf") \
+        .select("leaf", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), numbers("parts").alias("part"), "vec_id", "embedding")
+
+    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not asked.num_rows or not held.num_rows:
+            return PAIRS.empty_table()
+        return _nearest_pairs(asked["query_id"].to_numpy(), _matrix(asked["query"]), asked["floor"].to_numpy(),
+                              held["vec_id"].to_numpy(), _matrix(held["embedding"]), k)
+
+    group = ["leaf", "block", "part"]
+    found = asking.groupBy(*group).cogroup(stored.groupBy(*group)).applyInArrow(score, "query_id long, vec_id long, score double")
+    return _first(found, "query_id", [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+
+
+def _calibrate(placed: DataFrame, queries: DataFrame, tree: KMeansTree, used: set[int], k: int) -> int:
     """Leaves to visit so that `RECALL` of the true neighbours of some queries are reached."""
-    some = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION).toPandas()
-    if not len(some):
+    some = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION).toArrow()
+    if not some.num_rows:
         return 1
     ids, points = some["query_id"].to_numpy(), _matrix(some["query"])
 
-    def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            if len(part):
-                leaf = dict(zip(part["vec_id"], part["leaf"]))
-                best = _best(part["vec_id"].to_numpy(), _matrix(part["embedding"]), ids, points, k + 1)
-                yield best.assign(leaf=best["vec_id"].map(leaf))
-
-    true = placed.mapInPandas(compare, "query_id long, vec_id long, score double, leaf int").where("query_id != vec_id")
-    true = _first(true, "query_id", [F.desc("score"), "vec_id"], k).toPandas()
-    used = {r["leaf"] for r in placed.select("leaf").distinct().collect()}
-    position = {q: {leaf: n for n, leaf in enumerate((x for x in tree.visit(p) if x in used), 1)} for q, p in zip(ids, points)}
-    needed = np.sort([position[q][leaf] for q, leaf in zip(true["query_id"], true["leaf"])])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near = _nearest_pairs(ids, points, np.full(len(ids), -np.inf), batch.column(0).to_numpy(), _matrix(batch.column(1)), k)
+                leaf = dict(zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()))
+                yield from near.append_column("leaf", pa.array([leaf[v] for v in near["vec_id"].to_pylist()], pa.int32())).to_batches()
+
+    true = placed.mapInArrow(compare, "query_id long, vec_id long, score double, leaf int")
+    true = _first(true, "query_id", [F.desc("score"), "vec_id"], k).select("query_id", "leaf").collect()
+    position = {q: {leaf: n for n, leaf in enumerate((x for x in tree.visit(p) if x in used), 1)} for q, p in zip(ids.tolist(), points)}
+    needed = np.sort([position[q][leaf] for q, leaf in true])
     return int(needed[min(len(needed) - 1, int(np.ceil(RECALL * len(needed))))]) if len(needed) else 1
 
 
