@@ -146,15 +146,11 @@ def load_staged(spark: SparkSession, staged_rows: DataFrame, stored: dict[str, D
 
 def fact_with_natural_keys(wh: dict[str, DataFrame]) -> DataFrame:
     """f_order with its ids shown as the members' natural keys (NULL for dangling ids)."""
-    f = wh["f_order"]
-    u = wh["d_customer"].select("customer_id", *wd.CUSTOMER_KEY)
-    c = wh["d_craftsman"].select("craftsman_id", *wd.CRAFTSMAN_KEY)
-    p = wh["d_product"].select("product_id", *wd.PRODUCT_KEY)
-    return (
-        f.join(u, "customer_id", "left").join(c, "craftsman_id", "left").join(p, "product_id", "left")
-        .select(*wd.CUSTOMER_KEY, *wd.CRAFTSMAN_KEY, *wd.PRODUCT_KEY, "order_created_date",
-                "order_completion_date", "order_status", "load_dttm")
-    )
+    rows = fact = wh["f_order"]
+    for name, id_col, key, _ in DIMENSIONS:
+        rows = split_hot_join(rows, wh[name].select(id_col, *key), id_col, "left", hot=hot_keys(fact, id_col), salt_cols=["order_id"])
+    return rows.select(*wd.CUSTOMER_KEY, *wd.CRAFTSMAN_KEY, *wd.PRODUCT_KEY, "order_created_date",
+                       "order_completion_date", "order_status", "load_dttm")
 
 
 def _loaded(spark: SparkSession, root: str, stamp: dt.datetime | None) -> dict[str, DataFrame]:
@@ -300,3 +296,78 @@ def dimension_change_preview(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+# --- reference SQL over the same tables -----------------------------------------------------
+
+_WIDE = ", ".join(schemas.WIDE_COLUMNS)
+UNIFY_SOURCES_SQL = f"""
+SELECT {_WIDE} FROM source1_craft_market_wide
+UNION
+SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
+       m.craftsman_id, m.craftsman_name, m.craftsman_address, m.craftsman_birthday, m.craftsman_email,
+       m.product_id, m.product_name, m.product_description, m.product_type, m.product_price,
+       o.customer_id, o.customer_name, o.customer_address, o.customer_birthday, o.customer_email
+FROM source2_masters_products m JOIN source2_orders_customers o
+  ON o.product_id = m.product_id AND o.craftsman_id = m.craftsman_id
+UNION
+SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
+       c.craftsman_id, c.craftsman_name, c.craftsman_address, c.craftsman_birthday, c.craftsman_email,
+       o.product_id, o.product_name, o.product_description, o.product_type, o.product_price,
+       u.customer_id, u.customer_name, u.customer_address, u.customer_birthday, u.customer_email
+FROM source3_orders o JOIN source3_craftsmans c ON c.craftsman_id = o.craftsman_id
+JOIN source3_customers u ON u.customer_id = o.customer_id
+UNION
+SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
+       o.craftsman_id, o.craftsman_name, o.craftsman_address, o.craftsman_birthday, o.craftsman_email,
+       o.product_id, o.product_name, o.product_description, o.product_type, o.product_price,
+       o.customer_id, u.customer_name, u.customer_address, u.customer_birthday, u.customer_email
+FROM external_products_orders o JOIN external_customers u ON u.customer_id = o.customer_id
+"""
+
+DISTINCT_DIMENSION_MEMBERS_SQL = f"""
+WITH staged AS ({UNIFY_SOURCES_SQL})
+SELECT 'craftsman', craftsman_name, craftsman_address, craftsman_birthday, craftsman_email, NULL FROM staged
+UNION
+SELECT 'customer', customer_name, customer_address, customer_birthday, customer_email, NULL FROM staged
+UNION
+SELECT 'product', product_name, product_description, NULL, product_type, product_price FROM staged
+"""
+
+SOURCE_ORPHAN_ORDERS_SQL = """
+SELECT 'source2', order_id, customer_id, craftsman_id, product_id, 'item' FROM source2_orders_customers o
+WHERE NOT EXISTS (SELECT 1 FROM source2_masters_products m
+                  WHERE m.product_id = o.product_id AND m.craftsman_id = o.craftsman_id)
+UNION ALL
+SELECT 'source3', order_id, customer_id, craftsman_id, product_id,
+       concat_ws(',', CASE WHEN no_craftsman THEN 'craftsman' END, CASE WHEN no_customer THEN 'customer' END)
+FROM (SELECT *, NOT EXISTS (SELECT 1 FROM source3_craftsmans c WHERE c.craftsman_id = o.craftsman_id) AS no_craftsman,
+             NOT EXISTS (SELECT 1 FROM source3_customers u WHERE u.customer_id = o.customer_id) AS no_customer
+      FROM source3_orders o)
+WHERE no_craftsman OR no_customer
+UNION ALL
+SELECT 'external', order_id, customer_id, craftsman_id, product_id, 'customer' FROM external_products_orders o
+WHERE NOT EXISTS (SELECT 1 FROM external_customers u WHERE u.customer_id = o.customer_id)
+"""
+
+
+def _conflicts_sql(entity: str, key: list[str], attrs: list[str]) -> str:
+    columns = ", ".join(key + attrs)
+    return f"""
+SELECT '{entity}', {" || ' | ' || ".join(f"CAST({k} AS VARCHAR)" for k in key)}, count(*)
+FROM (SELECT DISTINCT {columns} FROM staged WHERE {" AND ".join(k + " IS NOT NULL" for k in key)})
+GROUP BY {", ".join(key)} HAVING count(*) > 1"""
+
+
+SOURCE_KEY_CONFLICTS_SQL = f"WITH staged AS ({UNIFY_SOURCES_SQL})" + " UNION ALL ".join(
+    [_conflicts_sql(*entity) for entity in wd.ENTITIES]
+    + [_conflicts_sql("order", wd.ORDER_MATCH_KEY, ["order_completion_date", "order_status"])])
+
+RESOLVE_KEYS_AGAINST_STORED_SQL = f"""
+WITH staged AS ({UNIFY_SOURCES_SQL})
+SELECT p.product_id, c.craftsman_id, u.customer_id, order_created_date, order_completion_date, order_status
+FROM staged s
+JOIN d_product p ON p.product_name = s.product_name AND p.product_description = s.product_description
+                AND p.product_price = s.product_price
+JOIN d_craftsman c ON c.craftsman_name = s.craftsman_name AND c.craftsman_email = s.craftsman_email
+JOIN d_customer u ON u.customer_name = s.customer_name AND u.customer_email = s.customer_email
+"""

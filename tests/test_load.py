@@ -17,30 +17,7 @@ T1 = dt.datetime(2027, 1, 1, 2, 0, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2027, 1, 2, 2, 0, tzinfo=dt.timezone.utc)
 OLD = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
-WIDE_SELECT = ", ".join(schemas.WIDE_COLUMNS)
-UNION_SQL = f"""
-SELECT {WIDE_SELECT} FROM source1_craft_market_wide
-UNION
-SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
-       m.craftsman_id, m.craftsman_name, m.craftsman_address, m.craftsman_birthday, m.craftsman_email,
-       m.product_id, m.product_name, m.product_description, m.product_type, m.product_price,
-       o.customer_id, o.customer_name, o.customer_address, o.customer_birthday, o.customer_email
-FROM source2_masters_products m JOIN source2_orders_customers o
-  ON o.product_id = m.product_id AND o.craftsman_id = m.craftsman_id
-UNION
-SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
-       c.craftsman_id, c.craftsman_name, c.craftsman_address, c.craftsman_birthday, c.craftsman_email,
-       o.product_id, o.product_name, o.product_description, o.product_type, o.product_price,
-       u.customer_id, u.customer_name, u.customer_address, u.customer_birthday, u.customer_email
-FROM source3_orders o JOIN source3_craftsmans c ON c.craftsman_id = o.craftsman_id
-JOIN source3_customers u ON u.customer_id = o.customer_id
-UNION
-SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
-       o.craftsman_id, o.craftsman_name, o.craftsman_address, o.craftsman_birthday, o.craftsman_email,
-       o.product_id, o.product_name, o.product_description, o.product_type, o.product_price,
-       o.customer_id, u.customer_name, u.customer_address, u.customer_birthday, u.customer_email
-FROM external_products_orders o JOIN external_customers u ON u.customer_id = o.customer_id
-"""
+UNION_SQL = load.UNIFY_SOURCES_SQL
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
