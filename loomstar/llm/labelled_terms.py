@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +18,16 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, most: int) -> DataFrame:
-    """At most `most` rows of each label, chosen by a hash of doc_id."""
+    """At most `most` rows of each label, chosen by a hash of doc_id.
+
+    The hashes are spread evenly, so the label's count tells how low the `most` smallest ones are.
+    Only the rows below that are ranked, which keeps the ranking small for any number of rows.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}  # one per class
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    low = reduce(or_, [(F.col(label) == c) & (place <= (1.5 * most + 100) / n) for c, n in counts.items()], F.lit(False))
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    return rows.withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= most).drop("_nth")
+    return rows.where(low).withColumn("_nth", F.row_number().over(order)).where(F.col("_nth") <= most).drop("_nth")
 
 
 class TermHasher:

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 
 from loomstar.llm import quality, toxicity, vector_search
+from loomstar.llm.labelled_terms import sample_per_class
 from made_up_corpus import corpus, docs, no_docs, prose  # fixtures too
 
 
@@ -14,6 +15,14 @@ def accuracy(scored, truth, held_out):
     return sum(p == t for p, t in rows) / len(rows)
 
 
+def test_sample_has_the_smallest_hashes_of_each_class(spark):
+    rows = spark.range(20000).selectExpr("id as doc_id", "int(id % 10 = 0) as label")
+    hashed = rows.selectExpr("label", "xxhash64(doc_id) as h", "doc_id").collect()
+    want = {d for c in (0, 1) for _, _, d in sorted(r for r in hashed if r[0] == c)[:300]}
+    assert {r["doc_id"] for r in sample_per_class(rows, "label", 300).collect()} == want
+    assert sample_per_class(rows, "label", 30000).count() == 20000
+
+
 def test_toxic_words_are_learned(spark, no_docs):
     # Invented insults.
     rows = [(k, prose(60) + (random.choice([" grobnik ", " grobnaks ", " snurfel "]) if k % 5 == 0 else " ") + prose(30)) for k in range(600)]
