@@ -15,10 +15,13 @@ from loomstar.sources.tables import read_table, read_warehouse
 PLACEHOLDER_BIRTHDAY = "1900-01-01"
 
 
-def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+def identity_members(customers: DataFrame) -> DataFrame:
     """Group customer members that are one person, transitively: equal folded emails, or equal
-    folded names with the same real birthday. identity_id is the smallest id of the group."""
-    d = read_table(spark, root, "d_customer").select(
+    folded names with the same real birthday.
+
+    Returns customer_id, the folded name and email, and identity_id, the smallest id of the group.
+    """
+    d = customers.select(
         F.col("customer_id").alias("node"),
         fold_text(F.col("customer_name")).alias("fname"),
         fold_text(F.col("customer_email")).alias("femail"),
@@ -30,9 +33,15 @@ def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
                 & (F.col("customer_birthday") != F.lit(PLACEHOLDER_BIRTHDAY).cast("date"))),
         ["fname", "customer_birthday"])
     labels = graph.connected_components(d.select("node"), by_email.unionByName(by_name))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("customer_id"), F.col("label").alias("identity_id"),
-                                              "identity_size")
+    return d.join(labels, "node").select(F.col("node").alias("customer_id"), F.col("fname").alias("folded_name"),
+                                         F.col("femail").alias("folded_email"), F.col("label").alias("identity_id"))
+
+
+def resolve_customer_identities(spark: SparkSession, root: str) -> DataFrame:
+    """The identity of every customer member under `root`, and how many members share it."""
+    members = identity_members(read_table(spark, root, "d_customer")).select("customer_id", "identity_id")
+    sizes = members.groupBy("identity_id").agg(F.count(F.lit(1)).alias("identity_size"))
+    return members.join(sizes, "identity_id").select("customer_id", "identity_id", "identity_size")
 
 
 def _pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +73,7 @@ def customer_craftsman_components(spark: SparkSession, root: str) -> DataFrame:
     labels = graph.connected_components(nodes, edges, seed_label="seed")
     typed = labels.select(
         F.when(F.col("node") % 2 == 0, F.lit("customer")).otherwise(F.lit("craftsman")).alias("node_type"),
-        F.floor(F.col("node") / 2).cast("long").alias("node_id"),
+        F.shiftright("node", 1).alias("node_id"),
         F.col("label").alias("component_id"),
     )
     sizes = typed.groupBy("component_id").agg(
@@ -81,6 +90,6 @@ def craftsman_rank(spark: SparkSession, root: str, iterations: int = 50, damping
     edges = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     scores = graph.pagerank(edges, iterations=iterations, damping=damping)
     crafts = scores.where(F.col("node") % 2 == 1).select(
-        F.floor(F.col("node") / 2).cast("long").alias("craftsman_id"), "score", (-F.col("score")).alias("_neg"))
+        F.shiftright("node", 1).alias("craftsman_id"), "score", (-F.col("score")).alias("_neg"))
     ranked = assign_surrogate_keys(crafts, ["_neg", "craftsman_id"], "rank", 0)
     return ranked.select("craftsman_id", "score", F.col("rank").cast("int"))
