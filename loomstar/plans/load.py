@@ -300,29 +300,31 @@ def dimension_change_preview(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL over the same tables -----------------------------------------------------
 
 _WIDE = ", ".join(schemas.WIDE_COLUMNS)
-UNIFY_SOURCES_SQL = f"""
-SELECT {_WIDE} FROM source1_craft_market_wide
-UNION
+_SOURCE_ROWS_SQL = {
+    "source1": f"""
+SELECT {_WIDE} FROM source1_craft_market_wide""",
+    "source2": """
 SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
        m.craftsman_id, m.craftsman_name, m.craftsman_address, m.craftsman_birthday, m.craftsman_email,
        m.product_id, m.product_name, m.product_description, m.product_type, m.product_price,
        o.customer_id, o.customer_name, o.customer_address, o.customer_birthday, o.customer_email
 FROM source2_masters_products m JOIN source2_orders_customers o
-  ON o.product_id = m.product_id AND o.craftsman_id = m.craftsman_id
-UNION
+  ON o.product_id = m.product_id AND o.craftsman_id = m.craftsman_id""",
+    "source3": """
 SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
        c.craftsman_id, c.craftsman_name, c.craftsman_address, c.craftsman_birthday, c.craftsman_email,
        o.product_id, o.product_name, o.product_description, o.product_type, o.product_price,
        u.customer_id, u.customer_name, u.customer_address, u.customer_birthday, u.customer_email
 FROM source3_orders o JOIN source3_craftsmans c ON c.craftsman_id = o.craftsman_id
-JOIN source3_customers u ON u.customer_id = o.customer_id
-UNION
+JOIN source3_customers u ON u.customer_id = o.customer_id""",
+    "external": """
 SELECT o.order_id, o.order_created_date, o.order_completion_date, o.order_status,
        o.craftsman_id, o.craftsman_name, o.craftsman_address, o.craftsman_birthday, o.craftsman_email,
        o.product_id, o.product_name, o.product_description, o.product_type, o.product_price,
        o.customer_id, u.customer_name, u.customer_address, u.customer_birthday, u.customer_email
-FROM external_products_orders o JOIN external_customers u ON u.customer_id = o.customer_id
-"""
+FROM external_products_orders o JOIN external_customers u ON u.customer_id = o.customer_id""",
+}
+UNIFY_SOURCES_SQL = "\nUNION".join(_SOURCE_ROWS_SQL.values())
 
 DISTINCT_DIMENSION_MEMBERS_SQL = f"""
 WITH staged AS ({UNIFY_SOURCES_SQL})
@@ -362,6 +364,14 @@ SOURCE_KEY_CONFLICTS_SQL = f"WITH staged AS ({UNIFY_SOURCES_SQL})" + " UNION ALL
     [_conflicts_sql(*entity) for entity in wd.ENTITIES]
     + [_conflicts_sql("order", wd.ORDER_MATCH_KEY, ["order_completion_date", "order_status"])])
 
+CROSS_SOURCE_ORDERS_SQL = f"""
+WITH tagged AS ({" UNION ALL ".join(f"SELECT '{tag}' AS source, * FROM ({rows})" for tag, rows in _SOURCE_ROWS_SQL.items())})
+SELECT {" || ' | ' || ".join(f"CAST({k} AS VARCHAR)" for k in wd.ORDER_MATCH_KEY)},
+       string_agg(DISTINCT source, ',' ORDER BY source), count(*), count(DISTINCT (order_completion_date, order_status))
+FROM tagged WHERE {" AND ".join(k + " IS NOT NULL" for k in wd.ORDER_MATCH_KEY)}
+GROUP BY {", ".join(wd.ORDER_MATCH_KEY)} HAVING count(DISTINCT source) > 1
+"""
+
 RESOLVE_KEYS_AGAINST_STORED_SQL = f"""
 WITH staged AS ({UNIFY_SOURCES_SQL})
 SELECT p.product_id, c.craftsman_id, u.customer_id, order_created_date, order_completion_date, order_status
