@@ -2,7 +2,8 @@
 
 Source ids only join tables within one source; across sources, people are identified by
 (name, email) and products by (name, description, price). Values pass through unchanged:
-case, spaces and Unicode form are part of a value.
+case, spaces and Unicode form are part of a value. The orders of a customer, craftsman or item
+that holds a large share of a source are spread over many tasks when its tables are joined.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstar import schemas
+from loomstar.operators.skew import hot_keys, split_hot_join
 from loomstar.sources.tables import SOURCE_SCHEMAS, conform
 
 W = schemas.WIDE_COLUMNS
@@ -41,7 +43,7 @@ def join_source_two(masters_products: DataFrame, orders_customers: DataFrame) ->
     """Orders-with-customers joined to the craftsman catalogue on (product_id, craftsman_id)."""
     mp = conform(masters_products, SOURCE_SCHEMAS["source2_masters_products"], "source2_masters_products")
     oc = conform(orders_customers, SOURCE_SCHEMAS["source2_orders_customers"], "source2_orders_customers")
-    return oc.join(mp, ["product_id", "craftsman_id"]).select(*W)
+    return split_hot_join(oc, mp, ["product_id", "craftsman_id"], salt_cols=["order_id"]).select(*W)
 
 
 def join_source_three(orders: DataFrame, craftsmen: DataFrame, customers: DataFrame) -> DataFrame:
@@ -49,14 +51,15 @@ def join_source_three(orders: DataFrame, craftsmen: DataFrame, customers: DataFr
     o = conform(orders, SOURCE_SCHEMAS["source3_orders"], "source3_orders")
     c = conform(craftsmen, SOURCE_SCHEMAS["source3_craftsmans"], "source3_craftsmans")
     u = conform(customers, SOURCE_SCHEMAS["source3_customers"], "source3_customers")
-    return o.join(c, "craftsman_id").join(u, "customer_id").select(*W)
+    made = split_hot_join(o, c, "craftsman_id", hot=hot_keys(o, "craftsman_id"), salt_cols=["order_id"])
+    return split_hot_join(made, u, "customer_id", hot=hot_keys(o, "customer_id"), salt_cols=["order_id"]).select(*W)
 
 
 def join_source_external(products_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """External product orders joined to external customers on customer_id."""
     po = conform(products_orders, SOURCE_SCHEMAS["external_products_orders"], "external_products_orders")
     u = conform(customers, SOURCE_SCHEMAS["external_customers"], "external_customers")
-    return po.join(u, "customer_id").select(*W)
+    return split_hot_join(po, u, "customer_id", salt_cols=["order_id"]).select(*W)
 
 
 def source_rows(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
