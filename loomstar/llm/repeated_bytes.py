@@ -15,7 +15,8 @@ strings meet, but only those that can matter:
    to the right of the anchors and likewise to the left, tell exactly which windows are equal.
 
 Each task settles copies among its own blocks before anything is sent, so a passage that a third
-of all documents repeat arrives once per task and not once per document.
+of all documents repeat arrives once per task and not once per document. The copies settled there
+are merged into stretches and dealt out by document.
 """
 
 from __future__ import annotations
@@ -101,6 +102,7 @@ def _settle(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 _BLOCK = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("windows", "u1"), ("left", "u1")])
+_STRETCH = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _MARK = "doc_id long, start int, end int, left int, bucket int"
 
 
@@ -111,23 +113,38 @@ def _marks(blocks: np.ndarray, bucket: np.ndarray | int) -> dict[str, np.ndarray
             "left": blocks["left"].astype(np.int32), "bucket": np.broadcast_to(np.int32(bucket), len(blocks))}
 
 
+def _stretches(blocks: np.ndarray) -> np.ndarray:
+    """What `blocks` cover of each document, with overlapping and touching stretches merged."""
+    blocks = blocks[np.lexsort((blocks["start"], blocks["doc"]))]
+    # Documents are laid end to end, far enough apart that none reaches the next.
+    document = np.cumsum(np.diff(blocks["doc"], prepend=blocks["doc"][:1]) != 0) << 32
+    start = document + blocks["start"]
+    reach = np.maximum.accumulate(start + blocks["windows"] + (MATCH - 1))
+    first = np.flatnonzero(np.concatenate([[True], start[1:] > reach[:-1]])[:len(blocks)])
+    last = np.concatenate([first[1:], [len(blocks)]])[:len(first)] - 1
+    out = np.empty(len(first), _STRETCH)
+    out["doc"], out["start"], out["end"] = blocks["doc"][first], blocks["start"][first], (reach - document)[last]
+    return out
+
+
 def _find_blocks(buckets: int):
     def send(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         blocks, copy, _ = _settle(np.concatenate(held))
-        bucket = np.where(copy, -1, (blocks["anchor"] % _u64(buckets)).astype(np.int64))
-        # Copies are known here: they only travel on, spread over the buckets.
-        route = (blocks["anchor"] % _u64(buckets)).astype(np.int64)
-        order = np.lexsort((blocks["start"], blocks["doc"], bucket < 0, route))
-        blocks, bucket, route = blocks[order], bucket[order], route[order]
-        bounds = np.searchsorted(route, np.arange(buckets + 1))
+        # Copies known here need no comparison. They travel by document: in a run of one character
+        # every byte is a block with the same anchor, and such runs can be a good part of a corpus.
+        gone, blocks = _stretches(blocks[copy]), blocks[~copy]
+        route, gone_route = blocks["anchor"] % _u64(buckets), _mix(gone["doc"].astype(_u64)) % _u64(buckets)
+        order, gone_order = np.lexsort((blocks["start"], blocks["doc"], route)), np.argsort(gone_route, kind="stable")
+        blocks, gone = blocks[order], gone[gone_order]
+        places = np.arange(buckets + 1, dtype=_u64)
+        bounds, gone_bounds = np.searchsorted(route[order], places), np.searchsorted(gone_route[gone_order], places)
         rows = []
-        for k in np.flatnonzero(np.diff(bounds)):
-            part, known = blocks[bounds[k]:bounds[k + 1]], bucket[bounds[k]:bounds[k + 1]] < 0
-            rows.append({"bucket": int(k), "known": int(known.sum()), "anchor": part["anchor"][~known].tobytes(),
-                         "content": part["content"][~known].tobytes(), "doc": np.diff(part["doc"], prepend=0).tobytes(),
-                         "start": part["start"].tobytes(), "windows": part["windows"].tobytes(), "left": part["left"].tobytes()})
+        for k in np.flatnonzero(np.diff(bounds) + np.diff(gone_bounds)):
+            part = blocks[bounds[k]:bounds[k + 1]]
+            rows.append({"bucket": int(k), "gone": gone[gone_bounds[k]:gone_bounds[k + 1]].tobytes(),
+                         **{c: part[c].tobytes() for c in _BLOCK.names}, "doc": np.diff(part["doc"], prepend=0).tobytes()})
         yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-            [("bucket", pa.int32()), ("known", pa.int64()), *((c, pa.binary()) for c in _BLOCK.names)]))
+            [("bucket", pa.int32()), ("gone", pa.binary()), *((c, pa.binary()) for c in _BLOCK.names)]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, held, count = BlockFinder(), [], 0
@@ -172,14 +189,13 @@ def _compare_blocks(buckets: int):
         fresh, out = [], []
         for row in group.itertuples():
             blocks = np.empty(len(row.windows), _BLOCK)
-            known = row.known
-            blocks["doc"] = np.cumsum(np.frombuffer(row.doc, "<i8"))
-            for name in ("start", "windows", "left"):
+            for name in _BLOCK.names:
                 blocks[name] = np.frombuffer(getattr(row, name), _BLOCK[name])
-            for name in ("anchor", "content"):
-                blocks[name][:len(blocks) - known] = np.frombuffer(getattr(row, name), "<u8")
-            fresh.append(blocks[:len(blocks) - known])
-            out.append(_marks(blocks[len(blocks) - known:], -1))
+            blocks["doc"] = np.cumsum(blocks["doc"])
+            fresh.append(blocks)
+            gone = np.frombuffer(row.gone, _STRETCH)
+            out.append({"doc_id": gone["doc"], "start": gone["start"], "end": gone["end"],
+                        "left": np.zeros(len(gone), np.int32), "bucket": np.full(len(gone), -1, np.int32)})
         blocks, copy, new = _settle(np.concatenate(fresh))
         group_of = np.cumsum(np.concatenate([[True], blocks["anchor"][1:] != blocks["anchor"][:-1]])[:len(blocks)]) - 1
         open_ = new & (np.bincount(group_of, weights=new)[group_of] > 1)
@@ -279,7 +295,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     work_root(spark)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    block = "bucket int, known long, " + ", ".join(f"{c} binary" for c in _BLOCK.names)
+    block = "bucket int, gone binary, " + ", ".join(f"{c} binary" for c in _BLOCK.names)
     mark = F.struct("start", "end", "left", "bucket")
     marks = texts.mapInArrow(_find_blocks(buckets), block).groupBy("bucket").applyInPandas(_compare_blocks(buckets), _MARK) \
         .groupBy("doc_id").agg(F.collect_list(F.when(F.col("bucket") < 0, F.struct("start", "end"))).alias("copies"),

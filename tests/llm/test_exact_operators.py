@@ -6,6 +6,7 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from made_up_corpus import corpus, docs, no_docs, tokenizer_file  # fixtures
@@ -136,6 +137,15 @@ def test_repeated_bytes(docs, no_docs, corpus):
     assert repeated_bytes.remove_repeated_bytes(no_docs).count() == 0
 
 
+def test_runs_of_one_character_are_spread_over_tasks(spark):
+    texts = [(k, "-" * 3000) for k in range(64)]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": k, "text": t} for k, t in texts])
+    sent = [r for b in repeated_bytes._find_blocks(16)(iter([batch])) for r in b.to_pylist()]
+    assert max(sum(len(v) for v in r.values() if isinstance(v, bytes)) for r in sent) < 1000
+    found = by_id(repeated_bytes.remove_repeated_bytes(spark.createDataFrame(texts, "doc_id long, text string")), "doc_id", "removed", "kept")
+    assert found == {k: ([(0 if k else 1, 3000)], b"" if k else b"-") for k, _ in texts}
+
+
 def groups(prints, max_bits):
     ids = sorted(prints)
     values, root = np.array([prints[i] for i in ids], np.uint64), list(range(len(ids)))
