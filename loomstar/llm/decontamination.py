@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.llm.text import alnum_words, ids_and_bytes
+from loomstar.llm.text import alnum_words, ids_and_bytes, row_id
 from loomstar.sources.snapshots import work_root
 
 WINDOW = 13
@@ -198,8 +198,9 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame, min_share: int =
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` without the contaminated documents; all others are left as they are."""
-    bad = judge_contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", row_id("text"))
+    bad = judge_contamination(rows.withColumn("doc_id", F.col("_row")), benchmark).where("contaminated").select(F.col("doc_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def documents_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -53,14 +53,17 @@ def fingerprint(raw: bytes, shingle: int = 3) -> int:
     return int(np.packbits((2 * counts > n).ravel(), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (as signed long) of each row of `docs` (doc_id, text)."""
+def fingerprints(docs: DataFrame, shingle: int = 3, also: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id and fingerprint (as signed long) of each row of `docs` (doc_id, text), with the
+    columns `also` of type long."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(raw, shingle) for _, raw in ids_and_bytes(batch)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64)), *batch.columns[2:]],
+                                             names=["doc_id", "fingerprint", *also])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text", *also) \
+        .mapInArrow(scan, ", ".join(f"{c} long" for c in ("doc_id", "fingerprint", *also)))
 
 
 def _masks(width: int, bits: int) -> np.ndarray:
@@ -150,6 +153,13 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
         .mapInArrow(_linker(max_bits, equal_bits), "src long, dst long")
 
 
+def _label_linked(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """node and label, the smallest node of its group, of the rows of `distinct` with a link."""
+    edges = link_fingerprints(distinct, max_bits).distinct().checkpoint()
+    linked = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    return connected_components(linked, edges)
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """doc_id, fingerprint (signed long) and component_id, the smallest doc_id of its group.
 
@@ -159,18 +169,25 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2)
     work_root(docs.sparkSession)
     marked = fingerprints(docs.where("doc_id is not null"), shingle).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    edges = link_fingerprints(distinct, max_bits).distinct().checkpoint()
-    linked = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
-    labels = connected_components(linked, edges)
-    groups = distinct.join(labels, "node", "left") \
+    groups = distinct.join(_label_linked(distinct, max_bits), "node", "left") \
         .select("fingerprint", F.coalesce("label", "node").alias("component_id")).checkpoint()
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """`docs` with only the document of smallest doc_id in each group of near duplicates."""
-    kept = group_near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """`docs` with only the document of smallest doc_id in each group of near duplicates.
+
+    Rows without a doc_id are compared like any other; one of them stays if its group has no
+    doc_id at all.
+    """
+    work_root(docs.sparkSession)
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    distinct = fingerprints(rows, shingle, ("_row",)).groupBy("fingerprint").agg(first) \
+        .withColumn("node", F.col("fingerprint")).checkpoint()
+    kept = distinct.join(_label_linked(distinct.select("node", "fingerprint"), max_bits), "node", "left") \
+        .groupBy(F.coalesce("label", "node")).agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

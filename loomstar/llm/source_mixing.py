@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loomstar.llm.text import row_id
 from loomstar.sources.snapshots import work_root
 
 WEIGHTS = (5, 2, 1)
@@ -95,8 +96,10 @@ def plan_copies(docs: DataFrame) -> DataFrame:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """`docs` with each document repeated as often as the mix takes it, which may be never."""
-    copies = plan_copies(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    rows = docs.withColumn("_row", row_id("text", "source"))
+    copies = plan_copies(rows.withColumn("doc_id", F.col("_row"))).where("copies > 0") \
+        .groupBy(F.col("doc_id").alias("_row")).agg(F.max("copies").alias("_copies"))
+    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def documents_mix(spark: SparkSession, root: str) -> DataFrame:

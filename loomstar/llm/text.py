@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _ALNUM = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in _LOWER)
@@ -24,6 +26,11 @@ def spaced_words(raw: bytes) -> list[bytes]:
     return raw.translate(_LOWER).split()
 
 
+def row_id(*content: str) -> Column:
+    """doc_id, or a hash of the columns `content` for rows without one, so that joins find them."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(*content))
+
+
 def ids_and_bytes(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
     """(first column, second column as UTF-8 bytes) of each row; a null text is empty."""
     texts = batch.column(1).cast(pa.binary())

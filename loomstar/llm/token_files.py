@@ -1,9 +1,11 @@
 """Token ids in seekable compressed files.
 
-Each file holds the documents of one range of doc_id, in ascending order:
+Each file holds the documents of one range of doc_id, in ascending order; those without a doc_id
+come last:
 
     frame 1 .. n     zstandard frames of whole documents, ids as little-endian uint32
-    document index   skippable frame: compressed doc_id and length in ids of each document
+    document index   skippable frame: compressed doc_id and length in ids of each document;
+                     without a doc_id, 0 and the complement of the length
     seek table       skippable frame in the common seekable layout: compressed size, size and
                      checksum (low half of XXH64) of each frame, then a 9-byte footer
 
@@ -57,8 +59,8 @@ class FrameWriter:
         self.open: list[bytes] = []
         self.size = self.ids = 0
 
-    def add(self, doc_id: int, ids: bytes) -> None:
-        self.docs.append((doc_id, len(ids) // 4))
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        self.docs.append((0, ~(len(ids) // 4)) if doc_id is None else (doc_id, len(ids) // 4))
         self.open.append(ids)
         self.size += len(ids)
         self.ids += len(ids) // 4
@@ -82,7 +84,7 @@ class FrameWriter:
         self.sink.write(struct.pack("<II", _SEEK_TABLE, len(table)) + table)
 
 
-def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int, int, bytes]]:
+def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int | None, int, bytes]]:
     """(doc_id, ids before it in the file, its ids as bytes) of the wanted documents, or of all.
 
     Frames without a wanted document are neither read nor decompressed.
@@ -97,7 +99,9 @@ def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int, i
     index = source.read_at(int(frames[-1, 0]) - 8, int(starts[n - 1]) + 8)
     if _checksum(index) != frames[-1, 2]:
         raise ValueError("damaged document index")
-    doc_ids, lengths = np.frombuffer(unpacker.decompress(index), "<i8").reshape(2, -1)
+    numbers, lengths = np.frombuffer(unpacker.decompress(index), "<i8").reshape(2, -1)
+    doc_ids = [number if length >= 0 else None for number, length in zip(numbers.tolist(), lengths.tolist())]
+    lengths = np.where(lengths < 0, ~lengths, lengths)
     before = np.concatenate([[0], np.cumsum(lengths)])
     doc = 0
     first_id = 0
@@ -105,14 +109,14 @@ def read_frames(source, wanted: set[int] | None = None) -> Iterator[tuple[int, i
         packed, size, checksum = map(int, frames[k])
         last = int(np.searchsorted(before, first_id + size // 4, side="left"))
         here = range(doc, last)
-        if wanted is None or any(int(doc_ids[d]) in wanted for d in here):
+        if wanted is None or any(doc_ids[d] in wanted for d in here):
             raw = unpacker.decompress(source.read_at(packed, int(starts[k])), max_output_size=size)
             if _checksum(raw) != checksum:
                 raise ValueError(f"damaged frame {k}")
             for d in here:
-                if wanted is None or int(doc_ids[d]) in wanted:
+                if wanted is None or doc_ids[d] in wanted:
                     at = 4 * (int(before[d]) - first_id)
-                    yield int(doc_ids[d]), int(before[d]), raw[at:at + 4 * int(lengths[d])]
+                    yield doc_ids[d], int(before[d]), raw[at:at + 4 * int(lengths[d])]
         doc, first_id = last, first_id + size // 4
 
 
@@ -186,16 +190,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         if writer:
             writer.close()
             writer.sink.close()
-            yield pa.RecordBatch.from_pydict({"file": [name], "first_doc": [first], "docs": [len(writer.docs)], "ids": [writer.ids]})
+            yield pa.RecordBatch.from_pydict({"file": [name], "first_doc": pa.array([first], pa.int64()), "docs": [len(writer.docs)], "ids": [writer.ids]})
 
-    docs.select("doc_id", "text").where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id") \
+    # Rows without a doc_id are spread by their text.
+    order = [F.asc_nulls_last("doc_id"), F.when(F.col("doc_id").isNull(), F.xxhash64("text"))]
+    docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order) \
         .mapInArrow(write, "file string, first_doc long, docs long, ids long").write.parquet(f"{folder}/files.parquet")
 
 
 def read_token_files(spark: SparkSession, folder: str, wanted: set[int] | None = None) -> DataFrame:
     """The documents stored in `folder`, or the wanted ones: doc_id, start (ids of all documents
     before it) and ids (little-endian uint32)."""
-    earlier = Window.orderBy("first_doc", "file").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(F.asc_nulls_last("first_doc"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files = spark.read.parquet(f"{folder}/files.parquet") \
         .select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("start"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm.labelled_terms import TermHasher, fold, sample_per_class
-from loomstar.llm.text import alnum_words, ids_and_bytes
+from loomstar.llm.text import alnum_words, ids_and_bytes, row_id
 
 SLOTS = 1 << 18
 FACTORS = 4
@@ -139,8 +139,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`docs` without the documents that are predicted to be toxic."""
-    bad = score_toxicity(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", row_id("text"))
+    bad = score_toxicity(rows.withColumn("doc_id", F.col("_row")), labels).where("predicted = 1").select(F.col("doc_id").alias("_row"))
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def documents_toxicity(spark: SparkSession, root: str) -> DataFrame:

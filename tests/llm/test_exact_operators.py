@@ -193,6 +193,24 @@ def test_dense_and_sparse_keys_give_the_same_groups(spark, max_bits, monkeypatch
         assert top == want
 
 
+def test_documents_without_an_id_pass_every_stage(spark, corpus, scratch_dir, tokenizer_file):
+    one, two, three, four = [t for _, t, *_ in corpus if t and len(t) > 300][:4]
+    rows = [(None, one, "a"), (None, two, "a"), (None, three, "a"), (7, three, "a"), (8, four, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = lambda frame: sorted((r["text"], r["doc_id"]) for r in frame.collect())
+    left = sorted([(one, None), (two, None), (three, 7), (four, 8)])
+    kept = simhash.keep_one_per_group(docs)
+    assert texts(kept) == left and texts(source_mixing.mix_documents(kept)) == left
+    benchmark = spark.createDataFrame([(1, two)], "item_id long, text string")
+    assert texts(decontamination.remove_contaminated(kept, benchmark)) == [x for x in left if x[0] != two]
+    token_files.write_token_files(docs, f"file://{scratch_dir}/t", tokenizer_file)
+    found = sorted(token_files.read_token_files(spark, f"file://{scratch_dir}/t").collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in found] == [7, 8, None, None, None]
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    ids = lambda text: struct.pack(f"<{len(i := tokenizer.encode(text, add_special_tokens=False).ids + [1])}I", *i)
+    assert sorted(bytes(r["ids"]) for r in found) == sorted(ids(text) for _, text, _ in rows)
+
+
 def test_mix_meets_targets(docs, no_docs, corpus):
     found = source_mixing.plan_copies(docs).collect()
     source, size = {r[0]: r[3] for r in corpus}, {r[0]: len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in corpus}
