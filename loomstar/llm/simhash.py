@@ -178,7 +178,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     """`docs` with only the document of smallest doc_id in each group of near duplicates.
 
     Rows without a doc_id are compared like any other; one of them stays if its group has no
-    doc_id at all.
+    doc_id at all. Of repeated rows one stays.
     """
     work_root(docs.sparkSession)
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
@@ -187,7 +187,7 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
         .withColumn("node", F.col("fingerprint")).checkpoint()
     kept = distinct.join(_label_linked(distinct.select("node", "fingerprint"), max_bits), "node", "left") \
         .groupBy(F.coalesce("label", "node")).agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -169,6 +169,7 @@ def test_simhash_groups(docs, no_docs, corpus):
     assert {k: v[0] % 2**64 for k, v in found.items()} == prints
     assert {k: v[1] for k, v in found.items()} == groups(prints, 2)
     assert simhash.keep_one_per_group(docs).count() == len(set(groups(prints, 2).values()))
+    assert simhash.keep_one_per_group(docs.union(docs)).count() == len(set(groups(prints, 2).values()))
     assert simhash.group_near_duplicates(no_docs).count() == 0
 
 
