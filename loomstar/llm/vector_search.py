@@ -6,7 +6,8 @@ walks the tree best-bin-first: a priority queue holds the nodes seen so far, the
 centre is nearest is opened next, and leaves are visited in the order in which they come up.
 
 How many leaves to visit is calibrated: for `CALIBRATION` queries the true neighbours among all
-vectors are found by comparison, and visits are widened until `RECALL` of them are reached.
+vectors are found by comparison, and visits are widened until `RECALL` of them are reached. A
+query goes on past that number until its leaves hold enough rows for a whole result.
 
 Equal vectors are one entry with its smallest ids; as many are kept as a result can hold, so
 nothing is lost. Leaves and their visitors meet in groups of bounded size, which return only
@@ -17,7 +18,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +88,17 @@ class KMeansTree:
             for child in self.children[node]:
                 heapq.heappush(queue, (-closeness[child], int(child)))
 
+    def visit_enough(self, query: np.ndarray, rows: dict[int, int], visits: int, least: int) -> list[int]:
+        """The first `visits` leaves among those in `rows`, and more until they hold `least` rows."""
+        leaves, held = [], 0
+        for leaf in self.visit(query):
+            if len(leaves) >= visits and held >= least:
+                break
+            if leaf in rows:
+                leaves.append(leaf)
+                held += rows[leaf]
+        return leaves
+
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of vectors of one length as rows of doubles."""
@@ -167,7 +178,7 @@ def search_vectors(vectors: DataFrame, is_query: Callable, k: int = 20) -> DataF
 
     placed = kept.mapInArrow(place, f"vec_id long, embedding {vector}, leaf int").checkpoint()
     sizes = placed.groupBy("leaf").agg(F.count("vec_id").alias("rows")).checkpoint()
-    used = {r["leaf"] for r in sizes.collect()}  # never more leaves than nodes of the tree
+    used = {r["leaf"]: r["rows"] for r in sizes.collect()}  # never more leaves than nodes of the tree
     queries = rows.where(is_query(F.col("vec_id"))).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     visits = _calibrate(placed, queries, tree, used, k)
 
@@ -175,7 +186,7 @@ def search_vectors(vectors: DataFrame, is_query: Callable, k: int = 20) -> DataF
         tree, sample_ids, points, sample_leaves = shared.value
         for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
             vectors = _matrix(batch.column(1))
-            leaves = [list(islice((leaf for leaf in tree.visit(q) if leaf in used), visits)) for q in vectors]
+            leaves = [tree.visit_enough(q, used, visits, k + 1) for q in vectors]
             # The k-th best sampled vector in the visited leaves is a floor for what can be in the result.
             seen = np.zeros((len(vectors), len(tree.centres)), bool)
             for row, visited in zip(seen, leaves):
@@ -209,7 +220,7 @@ def search_vectors(vectors: DataFrame, is_query: Callable, k: int = 20) -> DataF
     return _first(found, "query_id", [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
-def _calibrate(placed: DataFrame, queries: DataFrame, tree: KMeansTree, used: set[int], k: int) -> int:
+def _calibrate(placed: DataFrame, queries: DataFrame, tree: KMeansTree, used: dict[int, int], k: int) -> int:
     """Leaves to visit so that `RECALL` of the true neighbours of some queries are reached."""
     some = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION).toArrow()
     if not some.num_rows:

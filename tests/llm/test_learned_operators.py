@@ -82,3 +82,12 @@ def test_neighbours_reach_recall(spark):
         assert all(abs(scores[v] - s) < 1e-12 for v, s in near.values())
     assert hits / (10 * len(found)) >= 0.9
     assert vector_search.search_vectors(vectors.where("vec_id >= 5000 and vec_id < 5080"), lambda v: v % 20 == 0).count() == 0
+
+
+def test_small_leaves_still_give_whole_results(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
+    monkeypatch.setattr(vector_search, "_calibrate", lambda *_: 1)  # as with tight clusters
+    points = np.random.default_rng(2).normal(size=(400, 8))
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vector_search.search_vectors(vectors, lambda vec_id: vec_id % 20 == 0).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [20] * 20
