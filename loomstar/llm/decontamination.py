@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.llm.text import alnum_words, ids_and_bytes, row_id
+from loomstar.llm.text import alnum_places, alnum_words, ids_and_bytes, row_id
 from loomstar.sources.snapshots import work_root
 
 WINDOW = 13
@@ -203,6 +203,32 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
+def _without(raw: bytes, spans: list[dict[str, int]]) -> bytes:
+    """`raw` without the words of `spans`, which are sorted and may overlap."""
+    places, kept, upto = alnum_places(raw), [], 0
+    for span in spans:
+        kept.append(raw[upto:places[span["start"]][0]])
+        upto = max(upto, places[span["end"] - 1][1])
+    return b"".join([*kept, raw[upto:]])
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`docs` with benchmark passages cut out of their texts, from the first word of each hit run
+    to its last. No row is dropped, and texts without a hit stay as they are."""
+    columns = docs.columns
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    spans = find_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).where(F.size("spans") > 0) \
+        .select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [_without(raw, found) if found else raw
+                     for raw, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("_spans").to_pylist())]
+            yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.binary()).cast(pa.string())})
+
+    return rows.join(spans, "_row", "left").select(*columns, "_spans").mapInArrow(cut, docs.schema)
+
+
 def documents_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in every document, with the verdict on each."""
     judged = judge_contamination(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -6,6 +6,7 @@ byte of a longer character is above 0x7F.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +22,11 @@ def alnum_words(raw: bytes) -> list[bytes]:
     return raw.translate(_ALNUM).split()
 
 
+def alnum_places(raw: bytes) -> list[tuple[int, int]]:
+    """Where each of the `alnum_words` starts and ends."""
+    return [word.span() for word in re.finditer(rb"[^ ]+", raw.translate(_ALNUM))]
+
+
 def spaced_words(raw: bytes) -> list[bytes]:
     """Runs of anything but ASCII white space, with A-Z lower-cased."""
     return raw.translate(_LOWER).split()

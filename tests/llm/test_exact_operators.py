@@ -106,6 +106,16 @@ def test_contamination(spark, docs, no_docs, corpus, monkeypatch, block_words):
     assert decontamination.judge_contamination(docs, benchmark.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_passages_are_cut_from_texts(spark):
+    passage = " ".join(f"wört{k}" for k in range(15))
+    rows = [(1, f"Before, ({passage.upper().replace('Ö', 'ö')}) after.", 5), (1, f"{passage}!", 6), (None, f"ä {passage}", 7), (2, "Nothing here.", 8), (3, None, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size int")
+    cut = decontamination.cut_passages(docs, spark.createDataFrame([("q", passage)], "item_id string, text string"))
+    assert cut.columns == docs.columns
+    assert {r["size"]: (r["doc_id"], r["text"]) for r in cut.collect()} == {
+        5: (1, "Before, () after."), 6: (1, "!"), 7: (None, "ä "), 8: (2, "Nothing here."), 9: (3, None)}
+
+
 def test_merged_runs_are_sorted_with_their_shared_prefixes():
     random = np.random.default_rng(1)
     rows = random.integers(97, 99, (300, 12)).astype(np.uint8)
