@@ -150,7 +150,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .mapInArrow(_pieces, "item_id string, words binary, n long").distinct().checkpoint()
     total = pieces.agg(F.sum("n")).first()[0] or 0
     blocks = total // BLOCK_WORDS + 1
-    block_of = F.pmod(F.xxhash64("words"), F.lit(blocks))
+    block_of = F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks))  # many items can share one text
 
     def scanner(block: int):
         rows = pieces.where(block_of == block).select("item_id", "words").collect()

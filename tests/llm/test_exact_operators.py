@@ -106,6 +106,23 @@ def test_contamination(spark, docs, no_docs, corpus, monkeypatch, block_words):
     assert decontamination.judge_contamination(docs, benchmark.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_items_with_one_text_are_spread_over_blocks(spark, monkeypatch):
+    sizes, build = [], decontamination.PassageAutomaton.__init__
+
+    def measured(automaton, items):
+        items = list(items)
+        sizes.append(sum(len(words) for _, words in items))
+        build(automaton, items)
+
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 500)
+    monkeypatch.setattr(decontamination.PassageAutomaton, "__init__", measured)
+    text = " ".join(f"word{k}" for k in range(20))
+    benchmark = spark.createDataFrame([(k, text) for k in range(100)], "item_id long, text string")
+    found = decontamination.find_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), benchmark).first()
+    assert sorted(map(int, found["items"])) == list(range(100))
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_passages_are_cut_from_texts(spark):
     passage = " ".join(f"wört{k}" for k in range(15))
     rows = [(1, f"Before, ({passage.upper().replace('Ö', 'ö')}) after.", 5), (1, f"{passage}!", 6), (None, f"ä {passage}", 7), (2, "Nothing here.", 8), (3, None, 9)]
