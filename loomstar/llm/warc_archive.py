@@ -12,6 +12,7 @@ checked against its digest as it is read.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from loomstar.sources.snapshots import work_root
 
 CRLF = "\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -33,7 +35,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     The record with the smallest page_id among those with equal payloads is the response, the
     others revisit it; payloads under `min_revisit_bytes` are always responses. A null html is
-    an empty payload and a null url an empty target. Repeated rows give repeated records.
+    an empty payload and a null url an empty target. Repeated rows give repeated records. All
+    records are dated with the time of this call.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
@@ -50,8 +53,10 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), name(F.col("record_id"))),
+        F.lit(f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
+        F.when(revisit, f"WARC-Profile: {SAME_PAYLOAD}"),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), name(F.col("first_id")))),
         F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("payload_bytes")).cast("string")),
     ]

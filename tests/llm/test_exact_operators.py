@@ -46,6 +46,8 @@ def test_archive_returns_every_record(spark, scratch_dir):
         assert r["payload_digest"] == base64.b32encode(hashlib.sha1(body).digest()).decode()
         revisit = firsts[html or ""] != page_id
         assert (r["record_type"], r["refers_to"]) == (("revisit", firsts[html or ""]) if revisit else ("response", None))
+        assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", r["header"])
+        assert ("\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n" in r["header"]) == revisit
         assert bytes(r["record"]) == r["header"].encode() + (b"" if revisit else body) + b"\r\n\r\n"
     assert spark.read.parquet(f"file://{scratch_dir}/a/payloads.parquet").count() == 3
 
