@@ -1,10 +1,11 @@
 """Groups of documents whose word shingles overlap, by an exact Jaccard join.
 
 Two documents link when their sets of 5-word shingles have a Jaccard similarity of 0.8 or more. If
-all sets are sorted in one order, similar sets share a shingle within their first fifth. So each set
-is placed at each shingle of its first fifth, and only sets at one place can be similar. The order
-puts frequent shingles last: a licence text in a third of all documents is no place, except for
-documents that hold little else.
+all sets are sorted in one order, similar sets share a shingle within their first fifth, and one
+more for each further shingle that is looked at. So each set is placed at each shingle of its first
+quarter, and only sets that meet others at enough places stay. The order puts frequent shingles
+last: a licence text in a third of all documents is no place, except for documents that hold little
+else.
 
 The sets at a place go through a signature tree, which compares them exactly. Near copies share
 many places, so this happens in three steps, each for places that still hold different groups:
@@ -35,39 +36,55 @@ from loomstar.sources.snapshots import work_root
 
 FREQUENT = 0.001      # share of the sets from which on a shingle comes last in the order
 COUNTED = 4_000_000   # shingles counted at once in a task
+BLOCK = 50_000        # words hashed at once
+MORE = 5              # percent of its shingles that a set is placed at beyond what finds a partner
 CELL = 2_000_000      # shingles of the sets that one tree holds
 
 
-class _Codes(dict):
-    """Hashes of words, remembered."""
+HALF = np.uint64(1 << 63)
+_BASE = 0x9E3779B97F4A7C15
+_BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64, endpoint=False)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = code = xxhash.xxh64_intdigest(word)
-        return code
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 class ShingleSets:
-    """Turns texts into sorted arrays of the distinct 64-bit hashes of their shingles."""
+    """Turns texts into sorted arrays of the distinct 64-bit hashes of their shingles.
+
+    One running sum over the bytes of a text gives the hash of any part of it (modulo 2^64).
+    """
 
     def __init__(self, shingle: int):
-        self.shingle, self.codes = shingle, _Codes()
+        self.shingle = shingle
+        self._reach(1 << 16)
+
+    def _reach(self, count: int) -> None:
+        self.powers, self.inverse = _powers(_BASE, count), _powers(pow(_BASE, -1, 1 << 64), count)
 
     def __call__(self, raw: bytes) -> np.ndarray:
         words = spaced_words(raw)
         if not words:
             return np.empty(0, np.uint64)
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.uint64, len(words))
-        length = min(self.shingle, len(words))
-        count = len(words) - length + 1
-        mixed = np.full(count, length, np.uint64)
-        for k in range(length):
-            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + codes[k:k + count]
-        # The words' hashes are mixed once more, so that the order of shingles is that of chance.
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        last = max(1, len(words) - self.shingle + 1)
+        hashes = np.sort(np.concatenate([self._hashes(words[at:at + BLOCK + self.shingle - 1]) for at in range(0, last, BLOCK)]))
+        return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
+
+    def _hashes(self, words: list[bytes]) -> np.ndarray:
+        joined = np.frombuffer(b" ".join([*words, b""]), np.uint8)
+        if len(joined) > len(self.powers):
+            self._reach(2 * len(joined))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[joined] * self.powers[:len(joined)])])
+        ends = np.flatnonzero(joined == 0x20) + 1
+        starts = np.concatenate([[0], ends[:-1]])
+        n = max(1, len(words) - self.shingle + 1)
+        mixed = (sums[ends[-n:]] - sums[starts[:n]]) * self.inverse[starts[:n]]
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # so that chance orders them
             mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-        return np.unique(mixed ^ (mixed >> np.uint64(31)))
+        return mixed ^ (mixed >> np.uint64(31))
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -79,7 +96,8 @@ def frequent_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
 
     Such a shingle is as frequent in some part of the corpus. So each task reports only those
     frequent among the sets it holds at a time; at most 1 / FREQUENT times the mean size of a
-    set come to the driver. The list orders the shingles and never decides what links.
+    set come to the driver. The list orders the shingles and never decides what links. Hashes in
+    the upper half are late in the order anyway and are not counted.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, held, seen, size = ShingleSets(shingle), [], set(), 0
@@ -95,8 +113,8 @@ def frequent_shingles(docs: DataFrame, shingle: int) -> np.ndarray:
                 tokens = shingles(raw)
                 if len(tokens) and (known := _set_id(tokens)) not in seen:
                     seen.add(known)
-                    held.append(tokens)
-                    size += len(tokens)
+                    held.append(tokens[:np.searchsorted(tokens, HALF)])
+                    size += len(held[-1])
                     if size > COUNTED:
                         yield report()
                         held, seen, size = [], set(), 0
@@ -129,7 +147,7 @@ def _place_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                     if len(late):
                         found = late[np.minimum(np.searchsorted(late, tokens), len(late) - 1)] == tokens
                         tokens = np.concatenate([tokens[~found], tokens[found]])
-                    places[-1] = tokens[:len(tokens) + 1 + -len(tokens) * percent // 100].view(np.int64)
+                    places[-1] = tokens[:len(tokens) + 1 + -len(tokens) * percent // 100 + len(tokens) * MORE // 100].view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
                                               pa.array(places, pa.list_(pa.int64()))], names=["row", "doc_id", "id", "size", "places"])
 
@@ -137,17 +155,29 @@ def _place_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         .mapInArrow(scan, "row long, doc_id long, id long, size long, places array<long>")
 
 
-def _shared_places(placed: DataFrame, percent: int) -> DataFrame:
-    """place, id and size of sets with another one of fitting size at the place."""
+def _meeting(placed: DataFrame, percent: int) -> DataFrame:
+    """Rows of `placed` (place, id, size) that have another set of fitting size at their place, of
+    sets with enough such places.
+
+    A partner of a set of n shingles has at least percent * n / 100 of them, and is itself placed at
+    `MORE` percent of its own beyond the first common one.
+    """
     by_size = Window.partitionBy("place").orderBy("size", "id")
 
-    def fits(other_id, other_size):
-        least, most = F.least("size", other_size), F.greatest("size", other_size)
-        return F.coalesce((other_id != F.col("id")) & (100 * least >= percent * most), F.lit(False))
+    def fits(near):
+        least, most = F.least("size", near("size").over(by_size)), F.greatest("size", near("size").over(by_size))
+        return F.coalesce((near("id").over(by_size) != F.col("id")) & (100 * least >= percent * most), F.lit(False))
+
+    shared = placed.withColumn("meets", fits(F.lag) | fits(F.lead)).where("meets").select("place", "id", "size").distinct().checkpoint()
+    enough = shared.groupBy("id", "size").agg(F.count("place").alias("places")) \
+        .where(F.col("places") > F.floor(F.ceil(F.col("size") * percent / 100) * MORE / 100)).select("id")
+    return shared.join(enough, "id", "left_semi")
 
-    near = fits(F.lag("id").over(by_size), F.lag("size").over(by_size)) | fits(F.lead("id").over(by_size), F.lead("size").over(by_size))
-    shared = placed.select(F.explode("places").alias("place"), "id", "size").withColumn("near", near).where("near") \
-        .select("place", "id", "size").distinct().checkpoint()
+
+def _shared_places(placed: DataFrame, percent: int) -> DataFrame:
+    """place, id, size and sets (at the place) wherever similar sets can meet, no two places alike."""
+    shared = _meeting(placed.select(F.explode("places").alias("place"), "id", "size"), percent)
+    shared = _meeting(shared, percent).checkpoint()  # again without the sets that had too few
     same = shared.groupBy("place").agg(F.count("id").alias("sets"), F.bit_xor(F.xxhash64("id")).alias("which"))
     kept = same.groupBy("sets", "which").agg(F.min("place").alias("place"))
     return split_hot_join(shared, kept.select("place", "sets"), "place", salt_cols=["id"]).checkpoint()
@@ -213,12 +243,13 @@ def group_by_shingles(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
 
     busiest = shared.groupBy("id", "size").agg(F.max(F.struct("sets", "place")).alias("at")).select("at.place", "id", "size", F.col("id").alias("label"))
     links = _links(busiest, tokens, percent, False).checkpoint()
-    for everyone in (False, True):
-        labels = connected_components(sets, links).withColumnRenamed("node", "id")
-        at = shared.join(labels, "id")
-        if not everyone:
-            at = at.groupBy("place", "label").agg(F.min(F.struct("id", "size")).alias("one")).select("place", "one.*", "label")
-        links = links.union(_links(at, tokens, percent, True)).checkpoint()
+    at = shared.join(connected_components(sets, links).withColumnRenamed("node", "id"), "id").checkpoint()
+    ones = at.groupBy("place", "label").agg(F.min(F.struct("id", "size")).alias("one"), F.count("id").alias("sets"))
+    links = links.union(_links(ones.select("place", "one.*", "label"), tokens, percent, True)).checkpoint()
+    # Where each group had one set, all sets have been compared.
+    partly = ones.groupBy("place").agg(F.max("sets").alias("most")).where("most > 1").select("place")
+    at = shared.join(partly, "place", "left_semi").join(connected_components(sets, links).withColumnRenamed("node", "id"), "id")
+    links = links.union(_links(at, tokens, percent, True)).checkpoint()
     labels = connected_components(sets, links).withColumnRenamed("node", "id")
 
     firsts = placed.where("size > 0").groupBy("id").agg(F.min("doc_id").alias("first")).join(labels, "id", "left") \
