@@ -7,12 +7,10 @@ quarter, and only sets that meet others at enough places stay. The order puts fr
 last: a licence text in a third of all documents is no place, except for documents that hold little
 else.
 
-The sets at a place go through a signature tree, which compares them exactly. Near copies share
-many places, so this happens in three steps, each for places that still hold different groups:
-
-    first   each set at the busiest of its places only; crowded places are cut into parts
-    then    one set of each group at every place
-    last    all sets at every place that still holds several groups, all parts against each other
+Sets that share places, directly or through others, form a family. A signature tree compares the
+sets of a family exactly, each moved there once. A family too large for one tree is cut into parts:
+first each part is compared in itself, then one set of each group found, and at last those parts that
+share a place and still hold different groups. So a family of near copies never meets as a whole.
 
 Equal sets are one from the start, and places that hold the same sets count once.
 """
@@ -30,7 +28,7 @@ from pyspark.sql import functions as F
 
 from loomstar.llm.signature_tree import SignatureTree
 from loomstar.llm.text import ids_and_bytes, row_id, spaced_words
-from loomstar.operators.graph import connected_components
+from loomstar.operators.graph import connected_components, star_edges
 from loomstar.operators.skew import split_hot_join
 from loomstar.sources.snapshots import work_root
 
@@ -175,12 +173,12 @@ def _meeting(placed: DataFrame, percent: int) -> DataFrame:
 
 
 def _shared_places(placed: DataFrame, percent: int) -> DataFrame:
-    """place, id, size and sets (at the place) wherever similar sets can meet, no two places alike."""
+    """place, id and size wherever similar sets can meet, no two places alike."""
     shared = _meeting(placed.select(F.explode("places").alias("place"), "id", "size"), percent)
     shared = _meeting(shared, percent).checkpoint()  # again without the sets that had too few
     same = shared.groupBy("place").agg(F.count("id").alias("sets"), F.bit_xor(F.xxhash64("id")).alias("which"))
     kept = same.groupBy("sets", "which").agg(F.min("place").alias("place"))
-    return split_hot_join(shared, kept.select("place", "sets"), "place", salt_cols=["id"]).checkpoint()
+    return split_hot_join(shared, kept.select("place"), "place", "left_semi", salt_cols=["id"]).checkpoint()
 
 
 def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: int) -> DataFrame:
@@ -205,27 +203,58 @@ def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: i
     return texts.select("id", "text").mapInArrow(scan, "id long, tokens binary")
 
 
-def _links(at: DataFrame, tokens: DataFrame, percent: int, all_parts: bool) -> DataFrame:
-    """Links (src, dst) among the sets of `at` (place, id, size, label) that share a place.
+def _compare(cells: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) that join the similar sets within each cell of `cells` (family, one, two, id, label).
 
-    Sets of one label are known to be linked. A place with more than `CELL` shingles is cut into
-    parts; with `all_parts` each part also meets each other one.
+    Sets of one label are known to be linked; cells with a single label are left out.
     """
-    place = Window.partitionBy("place")
-    parts = F.ceil(F.sum("size").over(place) / F.lit(float(CELL))).cast("int")
-    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)) if all_parts else F.col("own")
-    cells = at.withColumn("several", F.min("label").over(place) != F.max("label").over(place)).withColumn("parts", parts).where("several") \
-        .withColumn("own", own).withColumn("other", others) \
-        .select("place", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "id", "label")
-
-    def compare(cell: pa.Table) -> pa.Table:
+    def links(cell: pa.Table) -> pa.Table:
         ids = cell["id"].to_pylist()
         sets = [np.frombuffer(t.as_py(), np.uint64) for t in cell["tokens"]]
-        links = SignatureTree(sets, cell["label"].to_pylist(), percent).links()
-        return pa.table({"src": pa.array([ids[a] for a, _ in links], pa.int64()), "dst": pa.array([ids[b] for _, b in links], pa.int64())})
+        found = SignatureTree(sets, cell["label"].to_pylist(), percent).links()
+        return pa.table({"src": pa.array([ids[a] for a, _ in found], pa.int64()), "dst": pa.array([ids[b] for _, b in found], pa.int64())})
+
+    whole = Window.partitionBy("family", "one", "two")
+    several = cells.withColumn("several", F.min("label").over(whole) != F.max("label").over(whole)).where("several").drop("several")
+    return several.join(tokens, "id").groupBy("family", "one", "two").applyInArrow(links, "src long, dst long").checkpoint()
+
 
-    return cells.join(tokens, "id").groupBy("place", "one", "two").applyInArrow(compare, "src long, dst long")
+def _in_parts(sets: DataFrame, label: str) -> DataFrame:
+    """Cells of at most about `CELL` shingles, from `sets` (family, id, size), with their number in `parts`."""
+    parts = F.ceil(F.sum("size").over(Window.partitionBy("family")) / F.lit(float(CELL))).cast("int")
+    return sets.withColumn("parts", parts).withColumn("one", F.pmod(F.xxhash64("id"), "parts").cast("int")) \
+        .select("family", "one", F.col("one").alias("two"), "id", F.col(label).alias("label"), "size", "parts")
+
+
+def _meeting_parts(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Cells of two parts each, for all parts of `sets` (family, id, size, label) that share a place."""
+    before = Window.partitionBy("family").orderBy("label", "id")
+    parts = sets.withColumn("part", F.floor(F.sum("size").over(before) / F.lit(float(CELL))).cast("int")).checkpoint()
+    at = shared.join(parts, "id").select("family", "place", "part").distinct().checkpoint()
+    pairs = at.withColumnRenamed("part", "one").join(at.withColumnRenamed("part", "two"), ["family", "place"]).where("one <= two") \
+        .select("family", "one", "two").distinct()
+    return pairs.withColumn("part", F.explode(F.array_distinct(F.array("one", "two")))).join(parts, ["family", "part"]) \
+        .select("family", "one", "two", "id", "label")
+
+
+def _links(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (src, dst) that join all similar sets into groups."""
+    tokens = _tokens_of(docs, placed, shared, shingle).checkpoint()
+    sets = shared.select("id", "size").distinct().checkpoint()
+
+    def grouped(members: DataFrame, links: DataFrame, name: str) -> DataFrame:
+        labels = connected_components(members.select(F.col("id").alias("node")), links)
+        return members.join(labels.select(F.col("node").alias("id"), F.col("label").alias(name)), "id")
+
+    families = grouped(sets, star_edges(shared.withColumnRenamed("id", "node"), ["place"]), "family")
+    cells = _in_parts(families, "id").checkpoint()
+    links = _compare(cells, tokens, percent)
+    large = cells.where("parts > 1").select("family", "id", "size").checkpoint()
+    if not large.isEmpty():
+        ones = grouped(large, links, "label").groupBy("family", "label").agg(F.min(F.struct("id", "size")).alias("first"))
+        links = links.union(_compare(_in_parts(ones.select("family", "label", "first.*"), "label"), tokens, percent))
+        links = links.union(_compare(_meeting_parts(shared, grouped(large, links, "label")), tokens, percent))
+    return links
 
 
 def group_by_shingles(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -238,19 +267,9 @@ def group_by_shingles(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     work_root(docs.sparkSession)
     placed = _place_sets(docs, shingle, percent).checkpoint()
     shared = _shared_places(placed, percent)
-    tokens = _tokens_of(docs, placed, shared, shingle).checkpoint()
-    sets = shared.select(F.col("id").alias("node")).distinct().checkpoint()
-
-    busiest = shared.groupBy("id", "size").agg(F.max(F.struct("sets", "place")).alias("at")).select("at.place", "id", "size", F.col("id").alias("label"))
-    links = _links(busiest, tokens, percent, False).checkpoint()
-    at = shared.join(connected_components(sets, links).withColumnRenamed("node", "id"), "id").checkpoint()
-    ones = at.groupBy("place", "label").agg(F.min(F.struct("id", "size")).alias("one"), F.count("id").alias("sets"))
-    links = links.union(_links(ones.select("place", "one.*", "label"), tokens, percent, True)).checkpoint()
-    # Where each group had one set, all sets have been compared.
-    partly = ones.groupBy("place").agg(F.max("sets").alias("most")).where("most > 1").select("place")
-    at = shared.join(partly, "place", "left_semi").join(connected_components(sets, links).withColumnRenamed("node", "id"), "id")
-    links = links.union(_links(at, tokens, percent, True)).checkpoint()
-    labels = connected_components(sets, links).withColumnRenamed("node", "id")
+    links = _links(docs, placed, shared, shingle, percent)
+    linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+    labels = connected_components(linked, links).withColumnRenamed("node", "id")
 
     firsts = placed.where("size > 0").groupBy("id").agg(F.min("doc_id").alias("first")).join(labels, "id", "left") \
         .withColumn("label", F.coalesce("label", "id")).checkpoint()
