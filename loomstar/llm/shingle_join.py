@@ -181,13 +181,19 @@ def _shared_places(placed: DataFrame, percent: int) -> DataFrame:
     return split_hot_join(shared, kept.select("place"), "place", "left_semi", salt_cols=["id"]).checkpoint()
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """`rows` from a table of their own. Unlike after a checkpoint, Spark knows its size, and joins it
+    with texts or tokens without moving those if the rows are few enough to broadcast."""
+    path = f"{work_root(rows.sparkSession)}/shingle-join-{uuid.uuid4().hex}.parquet"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: int) -> DataFrame:
     """id and tokens of the sets at shared places, from one document each."""
     wanted = placed.where("places is not null").join(shared.select("id").distinct(), "id", "left_semi") \
         .groupBy("id").agg(F.min("row").alias("row"))
-    # Written, not checkpointed: Spark then knows the size, and broadcasts the rows only if they are few.
-    path = f"{work_root(docs.sparkSession)}/shingle-sets-{uuid.uuid4().hex}.parquet"
-    wanted.write.parquet(path)
+    wanted = _written(wanted)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, seen = ShingleSets(shingle), set()
@@ -199,7 +205,7 @@ def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: i
                     rows[known] = tokens.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], names=["id", "tokens"])
 
-    texts = docs.select(row_id("text").alias("row"), "text").join(docs.sparkSession.read.parquet(path), "row")
+    texts = docs.select(row_id("text").alias("row"), "text").join(wanted, "row")
     return texts.select("id", "text").mapInArrow(scan, "id long, tokens binary")
 
 
@@ -216,7 +222,7 @@ def _compare(cells: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
 
     whole = Window.partitionBy("family", "one", "two")
     several = cells.withColumn("several", F.min("label").over(whole) != F.max("label").over(whole)).where("several").drop("several")
-    return several.join(tokens, "id").groupBy("family", "one", "two").applyInArrow(links, "src long, dst long").checkpoint()
+    return _written(several).join(tokens, "id").groupBy("family", "one", "two").applyInArrow(links, "src long, dst long").checkpoint()
 
 
 def _in_parts(sets: DataFrame, label: str) -> DataFrame:
