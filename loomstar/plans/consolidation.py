@@ -7,6 +7,7 @@ some of their orders. The repair keeps one member per person and moves all order
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from loomstar.operators.star import order_lines
 from loomstar.plans.graph_queries import identity_members
 from loomstar.plans.load import now_stamp, run_load
 from loomstar.sources import snapshots
+from loomstar.sources.fact_months import FactMonths
 from loomstar.sources.tables import read_warehouse
 
 
@@ -37,19 +39,17 @@ def plan_members(customers: DataFrame, last_stored: int) -> tuple[DataFrame, Dat
     return people.drop("identity_id"), moves.checkpoint()
 
 
-def move_orders(fact: DataFrame, moves: DataFrame, stamp: dt.datetime) -> DataFrame:
-    """`fact` with the orders of removed members under the member kept, stamped anew."""
-    joined = split_hot_join(fact, moves, "customer_id", "left", hot=hot_keys(fact, "customer_id"), salt_cols=["order_id"])
-    moved = F.col("kept_id").isNotNull()
-    return joined.withColumn("load_dttm", F.when(moved, F.lit(stamp)).otherwise(F.col("load_dttm"))) \
-        .withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(fact.columns)
+def moved_orders(fact: DataFrame, moves: DataFrame, stamp: dt.datetime) -> DataFrame:
+    """The orders of removed members, now under the member kept and stamped anew."""
+    joined = split_hot_join(fact, moves, "customer_id", hot=hot_keys(fact, "customer_id"), salt_cols=["order_id"])
+    return joined.withColumn("load_dttm", F.lit(stamp)).withColumn("customer_id", F.col("kept_id")).select(fact.columns)
 
 
 def consolidate(spark: SparkSession, warehouse_root: str, run: str, last_stored: int, stamp: dt.datetime) -> str:
     """Publish the warehouse under `warehouse_root` under `run`, with one member per person.
 
     Orders are neither added nor lost, also where two now share product, craftsman, customer and
-    date. A stored report keeps rows of removed members until it is reset and built anew.
+    date. The next refresh of a stored report drops the rows of removed members.
     """
     if snapshots.is_committed(spark, run):
         return run
@@ -58,10 +58,11 @@ def consolidate(spark: SparkSession, warehouse_root: str, run: str, last_stored:
     people, moves = plan_members(wh["d_customer"], last_stored)
     snapshots.write_table(people, f"{run}/_people", "people")
     snapshots.write_table(wh["d_customer"].join(moves, "customer_id", "left_anti"), run, "d_customer")
-    snapshots.write_table(move_orders(wh["f_order"], moves, stamp), run, "f_order")
+    moved = spark.read.parquet(snapshots.write_table(moved_orders(wh["f_order"], moves, stamp), f"{run}/_changes", "f_order"))
+    months = FactMonths.of(spark, warehouse_root).replace(spark, moved, run)
     for name in ("d_craftsman", "d_product"):  # a run folder holds a whole warehouse
         snapshots.write_table(wh[name], run, name)
-    snapshots.commit(spark, run, {"stamp": stamp.isoformat(), "warehouse": warehouse_root})
+    snapshots.commit(spark, run, {"stamp": stamp.isoformat(), "warehouse": warehouse_root, "f_order": asdict(months)})
     return run
 
 

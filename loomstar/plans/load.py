@@ -4,7 +4,9 @@
     reject  quarantine staged rows with a NULL natural key; no merge could match them
     merge   upsert d_craftsman, d_product and d_customer (type 1) and write them
     resolve swap natural keys for the ids of the *written* dimensions
-    merge   upsert f_order on (product, craftsman, customer, creation date) and write it
+    merge   upsert f_order on (product, craftsman, customer, creation date): write the rows that
+            are new or changed, and the creation months that hold them; other months are shared
+            with the snapshot before (`sources/fact_months.py`)
     commit  publish the four tables together by writing the run's marker last
 
 The run folder is named after the batch stamp and a tag of the inputs and code, so a rerun
@@ -17,7 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import hashlib
+import json
 import os
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +29,10 @@ from pyspark.sql import functions as F
 from loomstar import schemas
 from loomstar.operators.keys import assign_surrogate_keys, max_id
 from loomstar.operators.skew import hot_keys, split_hot_join
-from loomstar.operators.upsert import one_per_key, upsert
+from loomstar.operators.upsert import changed_rows, one_per_key, upsert
 from loomstar.sources import snapshots
 from loomstar.sources import wide as wd
+from loomstar.sources.fact_months import FactMonths, creation_month
 from loomstar.sources.tables import SOURCE_SCHEMAS, read_sources, read_warehouse, table_path
 
 FACT_MATCH_KEY = ["product_id", "craftsman_id", "customer_id", "order_created_date"]
@@ -105,9 +110,17 @@ def one_fact_per_key(keyed: DataFrame) -> DataFrame:
                        order=[F.desc_nulls_last("order_completion_date"), F.asc_nulls_last("order_status")])
 
 
+def warehouse_tag(spark: SparkSession, root: str) -> str:
+    """Tag of the warehouse under `root`, new whenever one of its files is. A published snapshot
+    names the files of its fact in its marker."""
+    published = snapshots.read_commit(spark, root) if snapshots.is_committed(spark, root) else {}
+    tables = [t for t in schemas.WAREHOUSE if t not in published]
+    return snapshots.input_tag(snapshots.content_tag(spark, *(table_path(root, t) for t in tables)), json.dumps(published, sort_keys=True))
+
+
 def run_folder(spark: SparkSession, batch_root: str, warehouse_root: str, stamp: dt.datetime) -> str:
-    inputs = [table_path(batch_root, t) for t in SOURCE_SCHEMAS] + [table_path(warehouse_root, t) for t in schemas.WAREHOUSE]
-    tag = snapshots.input_tag(snapshots.content_tag(spark, *inputs), code_tag())
+    batch = snapshots.content_tag(spark, *(table_path(batch_root, t) for t in SOURCE_SCHEMAS))
+    tag = snapshots.input_tag(batch, warehouse_tag(spark, warehouse_root), code_tag())
     return f"{snapshots.work_root(spark)}/loomstar/warehouse-{tag}/{stamp_name(stamp)}"
 
 
@@ -117,14 +130,16 @@ def run_load(spark: SparkSession, batch_root: str, warehouse_root: str, stamp: d
     run = run_folder(spark, batch_root, warehouse_root, stamp)
     if snapshots.is_committed(spark, run):
         return run
-    load_staged(spark, stage_batch(spark, batch_root), read_warehouse(spark, warehouse_root), run, stamp,
-                touch_unchanged=touch_unchanged, meta={"batch": batch_root, "warehouse": warehouse_root})
+    load_staged(spark, stage_batch(spark, batch_root), warehouse_root, run, stamp, touch_unchanged=touch_unchanged,
+                meta={"batch": batch_root, "warehouse": warehouse_root})
     return run
 
 
-def load_staged(spark: SparkSession, staged_rows: DataFrame, stored: dict[str, DataFrame], run: str,
+def load_staged(spark: SparkSession, staged_rows: DataFrame, warehouse_root: str, run: str,
                 stamp: dt.datetime, touch_unchanged: bool = False, meta: dict | None = None) -> str:
-    """Merge staged 19-column rows into the `stored` warehouse and publish it under `run`."""
+    """Merge staged 19-column rows into the warehouse under `warehouse_root` and publish it under `run`."""
+    snapshots.work_root(spark)
+    stored = read_warehouse(spark, warehouse_root)
     staged_path = snapshots.write_table(staged_rows, f"{run}/_staging", "staged")
     staged = spark.read.parquet(staged_path)
     snapshots.write_table(wd.reject_null_key_rows(staged), f"{run}/_quarantine", "rejected_rows")
@@ -137,10 +152,13 @@ def load_staged(spark: SparkSession, staged_rows: DataFrame, stored: dict[str, D
         merged[name] = spark.read.parquet(snapshots.write_table(nxt, run, name))
 
     keyed = one_fact_per_key(resolve_dimension_keys(accepted, merged))
-    fact = upsert(stored["f_order"], keyed, FACT_MATCH_KEY, ["order_completion_date", "order_status"], stamp,
-                  "order_id", touch_unchanged=touch_unchanged)
-    snapshots.write_table(fact, run, "f_order")
-    snapshots.commit(spark, run, {"stamp": stamp.isoformat(), **(meta or {})})
+    keyed = spark.read.parquet(snapshots.write_table(keyed, f"{run}/_staging", "keyed_orders"))
+    months = FactMonths.of(spark, warehouse_root)
+    batch_months = [r[0] for r in keyed.select(creation_month()).distinct().collect()]
+    changes = changed_rows(months.read(spark, batch_months), keyed, FACT_MATCH_KEY, ["order_completion_date", "order_status"],
+                           stamp, "order_id", max_id(stored["f_order"], "order_id"), touch_unchanged=touch_unchanged)
+    changes = spark.read.parquet(snapshots.write_table(changes, f"{run}/_changes", "f_order"))
+    snapshots.commit(spark, run, {"stamp": stamp.isoformat(), **(meta or {}), "f_order": asdict(months.replace(spark, changes, run))})
     return run
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loomstar import schemas
+from loomstar.sources.fact_months import FactMonths
 
 # Declared schemas of the source tables of one batch.
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
@@ -107,5 +108,9 @@ def read_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four warehouse tables: d_craftsman, d_product, d_customer and f_order."""
-    return {name: read_table(spark, root, name) for name in schemas.WAREHOUSE}
+    """The four warehouse tables: d_craftsman, d_product, d_customer and f_order.
+
+    `root` is a folder of plain tables or a published snapshot, whose fact may be spread by month.
+    """
+    tables = {name: read_table(spark, root, name) for name in schemas.WAREHOUSE if name != "f_order"}
+    return {**tables, "f_order": conform(FactMonths.of(spark, root).read(spark), schemas.F_ORDER, "f_order")}

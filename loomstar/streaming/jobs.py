@@ -198,7 +198,7 @@ def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
             stamp = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=first[0]["us"])
             run = f"{snaps}/{ld.stamp_name(stamp)}-{source}"
             if not snapshots.is_committed(spark, run):
-                stored = read_warehouse(spark, snapshots.latest_committed(spark, snaps) or root)
+                stored = snapshots.latest_committed(spark, snaps) or root
                 ld.load_staged(spark, rows_of(df).distinct(), stored, run, stamp, meta={"source": source, "epoch": epoch})
 
         _run(read_stream(spark, root, source), f"{folder}/{source}", batch)

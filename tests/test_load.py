@@ -1,6 +1,8 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
+import golden
 import pytest
 from conftest import data_root
 from oracle import assert_same, duck
@@ -11,6 +13,7 @@ from loomstar.operators.keys import assign_surrogate_keys
 from loomstar.operators.upsert import AmbiguousSource, one_per_key, upsert
 from loomstar.plans import load
 from loomstar.sources import wide
+from loomstar.sources.fact_months import FactMonths
 from loomstar.sources.tables import SOURCE_SCHEMAS, SchemaMismatch, conform, read_warehouse
 
 T1 = dt.datetime(2027, 1, 1, 2, 0, tzinfo=dt.timezone.utc)
@@ -114,6 +117,47 @@ def test_load_keeps_ids_and_replay_changes_nothing(spark):
         assert after[name].exceptAll(again[name]).count() == 0
 
 
+def test_a_small_batch_writes_only_its_month(spark, scratch_dir):
+    """Months without a changed order are shared with the snapshot before, also over two loads."""
+    root = golden.write_warehouse(spark, f"{scratch_dir}/stored")
+    wh = read_warehouse(spark, root)
+    rows = wh["f_order"].join(wh["d_product"].drop("load_dttm"), "product_id").join(wh["d_craftsman"].drop("load_dttm"), "craftsman_id") \
+        .join(wh["d_customer"].drop("load_dttm"), "customer_id").select(schemas.WIDE_COLUMNS)
+
+    def loaded(batch, before, name):
+        return load.load_staged(spark, batch, before, f"{scratch_dir}/{name}", T2)
+
+    first = loaded(rows.where("order_id = 4").withColumn("order_status", F.lit("done")), root, "first")
+    assert list(FactMonths.of(spark, first).months) == ["2022-02"]
+    new = rows.where("order_id = 8").withColumn("order_created_date", F.lit(dt.date(2022, 4, 1)))
+    second = loaded(new.union(rows.where("order_id = 1")), first, "second")
+    months = FactMonths.of(spark, second).months
+    assert sorted(months) == ["2022-02", "2022-04"] and months["2022-02"].startswith(first) and months["2022-04"].startswith(second)
+    want = {r[0]: tuple(r) for r in wh["f_order"].collect()}
+    want[4] = (*want[4][:6], "done", T2.replace(tzinfo=None))
+    want[9] = (9, *want[8][1:4], dt.date(2022, 4, 1), *want[8][5:7], T2.replace(tzinfo=None))
+    assert sorted(map(tuple, read_warehouse(spark, second)["f_order"].collect())) == sorted(want.values())
+    replay = loaded(new, second, "replay")
+    assert FactMonths.of(spark, replay) == FactMonths.of(spark, second) and not os.path.exists(f"{replay}/f_order_months.parquet")
+
+
+def test_months_are_told_apart_by_date(spark, scratch_dir):
+    days = [None, *(dt.date(y, m, d) for y in (2021, 2022) for m in (1, 2, 3, 12) for d in (1, 28))]
+    rows = [(k, 1, 1, 1, day, None, "done", T1) for k, day in enumerate(days)]
+    spark.createDataFrame(rows, schemas.F_ORDER).write.parquet(f"{scratch_dir}/f_order.parquet")
+    fact = FactMonths(f"{scratch_dir}/f_order.parquet")
+    changes = spark.createDataFrame([(*r[:6], "late", T2) for r in rows if r[4] is None or r[4].month in (2, 12)], schemas.F_ORDER)
+    after = fact.replace(spark, changes, f"{scratch_dir}/run")
+    assert sorted(after.months) == ["2021-02", "2021-12", "2022-02", "2022-12", "none"]
+    found = {r["order_id"]: r["order_status"] for r in after.read(spark).collect()}
+    assert found == {k: "late" if day is None or day.month in (2, 12) else "done" for k, day in enumerate(days)}
+    assert after.read(spark).count() == len(rows)
+    only = ["2021-01", "2021-02", "2022-03", "none"]
+    assert {r[0] for r in after.read(spark, only).select("order_id").collect()} == {
+        k for k, day in enumerate(days) if (f"{day:%Y-%m}" if day else "none") in only}
+    assert after.replace(spark, changes.where("false"), f"{scratch_dir}/none") == after
+
+
 def test_rerun_after_stop_gives_same_warehouse(spark):
     root = data_root("sf0.001")
     folder = load.run_folder(spark, root, root, T2)
@@ -335,7 +379,6 @@ def test_key_resolution_with_and_without_broadcasts(spark, scratch_dir):
 
 def test_changed_source_file_gives_a_new_load(spark, scratch_dir):
     """Same paths and stamp, another content of one source."""
-    import os
     import shutil
 
     root = data_root("sf0.001")
