@@ -219,7 +219,8 @@ def read_token_files(spark: SparkSession, folder: str, wanted: set[int] | None =
                             held, size = [], 0
                     yield _rows(held)
 
-    return files.repartition(F.col("file")).mapInArrow(read, "doc_id long, start long, ids binary")
+    # The number is given, since Spark would merge so short a list into one task that reads everything.
+    return files.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def _rows(held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:

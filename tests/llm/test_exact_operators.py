@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from made_up_corpus import corpus, docs, no_docs, tokenizer_file  # fixtures
 from pyarrow import fs
+from pyspark.sql.functions import spark_partition_id
 from tokenizers import Tokenizer
 
 from loomstar.llm import decontamination, repeated_bytes, secret_scan, simhash, source_mixing, token_files, warc_archive
@@ -61,6 +62,9 @@ def test_token_files_round_trip(spark, docs, no_docs, corpus, scratch_dir, token
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         assert found[doc_id] == (start, bytearray(struct.pack(f"<{len(ids)}I", *ids)))
         start += len(ids)
+    files = spark.read.parquet(f"{folder}/files.parquet").count()
+    tasks = token_files.read_token_files(spark, folder).select(spark_partition_id()).distinct().count()
+    assert tasks == files > 2
     some = set(list(found)[::9])
     assert by_id(token_files.read_token_files(spark, folder, some), "doc_id", "start", "ids") == {k: found[k] for k in some}
     token_files.write_token_files(no_docs, f"{folder}-none", tokenizer_file)
