@@ -62,15 +62,23 @@ def test_token_files_round_trip(spark, docs, no_docs, corpus, scratch_dir, token
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         assert found[doc_id] == (start, bytearray(struct.pack(f"<{len(ids)}I", *ids)))
         start += len(ids)
-    files = spark.read.parquet(f"{folder}/files.parquet").count()
-    tasks = token_files.read_token_files(spark, folder).select(spark_partition_id()).distinct().count()
-    assert tasks == files > 2
     some = set(list(found)[::9])
     assert by_id(token_files.read_token_files(spark, folder, some), "doc_id", "start", "ids") == {k: found[k] for k in some}
     token_files.write_token_files(no_docs, f"{folder}-none", tokenizer_file)
     assert token_files.read_token_files(spark, f"{folder}-none").count() == 0
 
 
+def test_each_file_is_read_by_its_own_task(spark, docs, scratch_dir, tokenizer_file):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # or Spark merges the few rows into one file
+    try:
+        token_files.write_token_files(docs, f"file://{scratch_dir}/t", tokenizer_file)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = spark.read.parquet(f"{scratch_dir}/t/files.parquet").count()
+    tasks = token_files.read_token_files(spark, f"file://{scratch_dir}/t").select(spark_partition_id()).distinct().count()
+    assert tasks == files > 2
+
+
 def test_damaged_frame_is_noticed(scratch_dir):
     path = f"{scratch_dir}/one.zst"
     with fs.LocalFileSystem().open_output_stream(path) as sink:
