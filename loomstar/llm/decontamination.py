@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.llm.text import alnum_places, alnum_words, ids_and_bytes, row_id
+from loomstar.llm.text import alnum_places, alnum_words, ids_and_bytes, row_id, unused_names
 from loomstar.sources.snapshots import work_root
 
 WINDOW = 13
@@ -198,9 +198,11 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame, min_share: int =
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` without the contaminated documents; all others are left as they are."""
-    rows = docs.withColumn("_row", row_id("text"))
-    bad = judge_contamination(rows.withColumn("doc_id", F.col("_row")), benchmark).where("contaminated").select(F.col("doc_id").alias("_row"))
-    return rows.join(bad, "_row", "left_anti").select(docs.columns)
+    row, = unused_names(docs, "row")
+    rows = docs.withColumn(row, row_id("text"))
+    bad = judge_contamination(rows.select(F.col(row).alias("doc_id"), "text"), benchmark).where("contaminated") \
+        .select(F.col("doc_id").alias(row))
+    return rows.join(bad, row, "left_anti").select(docs.columns)
 
 
 def _without(raw: bytes, spans: list[dict[str, int]]) -> bytes:
@@ -216,17 +218,18 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`docs` with benchmark passages cut out of their texts, from the first word of each hit run
     to its last. No row is dropped, and texts without a hit stay as they are."""
     columns = docs.columns
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    spans = find_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).where(F.size("spans") > 0) \
-        .select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans"))
+    row, hits = unused_names(docs, "row", "hits")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    spans = find_passages(rows.select(F.col(row).alias("doc_id"), "text"), benchmark).where(F.size("spans") > 0) \
+        .select(F.col("doc_id").alias(row), F.col("spans").alias(hits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_without(raw, found) if found else raw
-                     for raw, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("_spans").to_pylist())]
+                     for raw, found in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column(hits).to_pylist())]
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | {"text": pa.array(texts, pa.binary()).cast(pa.string())})
 
-    return rows.join(spans, "_row", "left").select(*columns, "_spans").mapInArrow(cut, docs.schema)
+    return rows.join(spans, row, "left").select(*columns, hits).mapInArrow(cut, docs.schema)
 
 
 def documents_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.llm.text import ids_and_bytes, spaced_words
+from loomstar.llm.text import ids_and_bytes, spaced_words, unused_names
 from loomstar.operators.graph import connected_components
 from loomstar.sources.snapshots import work_root
 
@@ -181,13 +181,14 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) ->
     doc_id at all. Of repeated rows one stays.
     """
     work_root(docs.sparkSession)
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    distinct = fingerprints(rows, shingle, ("_row",)).groupBy("fingerprint").agg(first) \
+    row, = unused_names(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))).alias("first")
+    distinct = fingerprints(rows, shingle, (row,)).groupBy("fingerprint").agg(first) \
         .withColumn("node", F.col("fingerprint")).checkpoint()
     kept = distinct.join(_label_linked(distinct.select("node", "fingerprint"), max_bits), "node", "left") \
-        .groupBy(F.coalesce("label", "node")).agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+        .groupBy(F.coalesce("label", "node")).agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").dropDuplicates([row]).select(docs.columns)
 
 
 def documents_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

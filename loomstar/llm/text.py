@@ -10,7 +10,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -37,6 +37,15 @@ def row_id(*content: str) -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(*content))
 
 
+def unused_names(frame: DataFrame, *names: str) -> list[str]:
+    """`names` with as many leading underscores as it takes to differ from the columns of `frame`."""
+    taken = {column.lower() for column in frame.columns}
+    mark = "_"
+    while any(mark + name in taken for name in names):
+        mark += "_"
+    return [mark + name for name in names]
+
+
 def ids_and_bytes(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
     """(first column, second column as UTF-8 bytes) of each row; a null text is empty."""
     texts = batch.column(1).cast(pa.binary())

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm.labelled_terms import TermHasher, fold, sample_per_class
-from loomstar.llm.text import alnum_words, ids_and_bytes, row_id
+from loomstar.llm.text import alnum_words, ids_and_bytes, row_id, unused_names
 
 SLOTS = 1 << 18
 FACTORS = 4
@@ -139,9 +139,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`docs` without the documents that are predicted to be toxic."""
-    rows = docs.withColumn("_row", row_id("text"))
-    bad = score_toxicity(rows.withColumn("doc_id", F.col("_row")), labels).where("predicted = 1").select(F.col("doc_id").alias("_row"))
-    return rows.join(bad, "_row", "left_anti").select(docs.columns)
+    row, = unused_names(docs, "row")
+    rows = docs.withColumn(row, row_id("text"))
+    bad = score_toxicity(rows.select(F.col(row).alias("doc_id"), "text"), labels).where("predicted = 1").select(F.col("doc_id").alias(row))
+    return rows.join(bad, row, "left_anti").select(docs.columns)
 
 
 def documents_toxicity(spark: SparkSession, root: str) -> DataFrame:

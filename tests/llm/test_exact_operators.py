@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import math
+import random
 import re
 import struct
 
@@ -9,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
-from made_up_corpus import corpus, docs, no_docs, tokenizer_file  # fixtures
+from made_up_corpus import corpus, docs, no_docs, prose, tokenizer_file  # fixtures too
 from pyarrow import fs
 from pyspark.sql.functions import spark_partition_id
 from tokenizers import Tokenizer
@@ -269,3 +271,37 @@ def test_mix_meets_targets(docs, no_docs, corpus):
     assert all(0 <= r["copies"] <= 3 and r["size"] == size[r["doc_id"]] for r in found)
     assert source_mixing.mix_documents(docs).count() == sum(r["copies"] for r in found)
     assert source_mixing.plan_copies(no_docs).count() == 0
+
+
+def test_mix_rates_solve_the_dual(spark):
+    rng = random.Random(8)
+    sizes = {s: [rng.choice([0, 1, 3, 20, 90, 700, 6000]) + rng.randrange(1, 9) for _ in range(n)]
+             for s, n in (("shrinks", 400), ("grows", 300), (None, 200), ("stays", 50), ("full", 20))}
+    share = {"shrinks": 0.2, "grows": 2.5, None: 1.1, "stays": 1.0, "full": 3.0}
+    targets = spark.createDataFrame([(s, sum(z), share[s] * sum(z)) for s, z in sizes.items()] + [("wordless", 0, 0.0)],
+                                    "source string, source_size long, target double")
+    rows = spark.createDataFrame([(s, z) for s, all_ in sizes.items() for z in all_] + [("wordless", 0)], "source string, size long")
+    found = {r["source"]: r["multiplier"] for r in source_mixing.balance(rows, targets).collect()}
+    assert found == {r["source"]: r["multiplier"] for r in source_mixing.balance(rows.repartition(7), targets).collect()}
+    assert found["wordless"] == found["stays"] == 0
+    for source, all_ in sizes.items():
+        low, high = -5.0, 5.0  # a plain search for the multiplier that meets the target
+        for _ in range(200):
+            middle = (low + high) / 2
+            taken = sum(z * min(3.0, math.exp(min(middle * z, 9))) for z in all_)
+            low, high = (middle, high) if taken < share[source] * sum(all_) * (1 - 1e-12) else (low, middle)
+        rate = lambda m, z: min(3.0, math.exp(min(m * z, 9)))
+        assert all(abs(rate(found[source], z) - rate(high, z)) < 1e-4 for z in all_), source
+        assert source in ("stays", "full") or len({round(rate(found[source], z), 6) for z in all_}) > 3
+
+
+def test_stages_keep_columns_with_clashing_names(spark):
+    texts = [prose(60) for _ in range(3)]
+    docs = spark.createDataFrame([(k, t, "a", f"r{k}", k, -k) for k, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, _row string, _times int, __hits int")
+    benchmark = spark.createDataFrame([(1, texts[2])], "item_id long, text string")
+    want = sorted(map(tuple, docs.collect()))
+    assert sorted(map(tuple, source_mixing.mix_documents(docs).collect())) == want
+    assert sorted(map(tuple, simhash.keep_one_per_group(docs).collect())) == want
+    assert sorted(map(tuple, decontamination.remove_contaminated(docs, benchmark).collect())) == want[:2]
+    assert [r["_row"] for r in decontamination.cut_passages(docs, benchmark).orderBy("doc_id").collect()] == ["r0", "r1", "r2"]
