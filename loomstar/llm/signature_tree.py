@@ -25,7 +25,8 @@ class SignatureTree:
     """
 
     def __init__(self, sets: list[np.ndarray], groups: list[int], percent: int = 80):
-        order = sorted(range(len(sets)), key=lambda k: sets[k][:3].tolist())  # near copies side by side
+        # Sets of like size together, so that sizes part nodes early; near copies side by side.
+        order = sorted(range(len(sets)), key=lambda k: (int(4 * np.log(len(sets[k]))), sets[k][:3].tolist()))
         self.sets, self.places, self.percent = [sets[k] for k in order], order, percent
         first = {}
         self.above = [first.setdefault(groups[k], place) for place, k in enumerate(order)]
@@ -88,7 +89,8 @@ class SignatureTree:
             one, two = one[real], two[real]
             possible = self._possible(level, one, two)
             one, two = one[possible], two[possible]
-            span = FANOUT ** level
-            for a, b in zip((one * span).tolist(), (two * span).tolist()):
-                found += self._compare(a, b)
+            a, b = one * FANOUT ** level, two * FANOUT ** level
+            near = self._possible(0, a, b) if level else slice(None)
+            for pair in zip(a[near].tolist(), b[near].tolist()):
+                found += self._compare(*pair)
         return found
