@@ -80,3 +80,11 @@ def test_tree_finds_all_links(percent):
         group = [low if g == high else g for g in group]
     assert [group.index(g) for g in group] == [want.index(g) for g in want]
     assert SignatureTree(sets[:1], [0], percent).links() == []
+
+
+def test_texts_are_filtered_before_they_move(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id AS row", "CAST(id AS STRING) AS text")
+    wanted = texts.where("row % 100 = 0").select("row")
+    left = {r.row for r in shingle_join._likely(texts, wanted).collect()}
+    assert {r.row for r in wanted.collect()} <= left and len(left) < 200
+    assert shingle_join._likely(texts, wanted.where("row is null")).count() == 0
