@@ -2,8 +2,8 @@
 
 A sort-merge join sends every row of a key to one task, so a customer holding a third of all
 orders would put a third of the fact through one task. `split_hot_join` salts the hot keys:
-it finds the keys holding at least `fraction` of the big side's rows (at most 1 / fraction of
-them), gives each big-side row of such a key a salt in [0, salts) from a hash of chosen
+it finds the keys holding at least `fraction` of the big side's rows (about 1 / fraction of
+them at most), gives each big-side row of such a key a salt in [0, salts) from a hash of chosen
 columns, replicates only those keys' small-side rows once per salt, and joins on (key, salt).
 Every big-side row meets exactly one replica, so the result equals the plain join (NULL keys
 included), the big side is read once, and the replicated rows are bounded by
@@ -12,6 +12,9 @@ included), the big side is read once, and the replicated rows are bounded by
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +26,27 @@ _HOT_CACHE: dict[tuple, list] = {}
 _HOT_CACHE_SIZE = 64
 
 
-def hot_keys(df: DataFrame, key: str | list[str], fraction: float = DEFAULT_HOT_FRACTION) -> list:
-    """Values of `key` that hold at least `fraction` of the rows of `df`, so at most 1 / fraction.
+def hot_keys(df: DataFrame, key: str | list[str], fraction: float = DEFAULT_HOT_FRACTION,
+             among: Sequence[str | list[str]] = ()) -> list:
+    """Values of `key` that hold at least `fraction` of the rows of `df`.
 
-    A key of several columns is given by its 64-bit hash. Only the key columns are read, and
-    counts are combined before the shuffle, so a hot key never lands whole in one task.
+    A key of several columns is given by its 64-bit hash. One pass reads only the key columns, and
+    each task sends a frequency sketch of fixed size instead of its distinct keys. A sketch counts
+    too high by a fifth of `fraction` at most: it misses no hot key and may add one that is almost
+    as frequent. The keys in `among` are counted in the same pass, for later calls.
     """
-    keys = df.select((F.col(key) if isinstance(key, str) else F.xxhash64(*key)).alias("_key"))
-    cache_key = (keys.semanticHash(), fraction)
-    if cache_key in _HOT_CACHE:
-        return _HOT_CACHE[cache_key]
-    least = max(1, int(fraction * keys.count()))
-    hot = [r["_key"] for r in keys.groupBy("_key").count().where((F.col("count") >= least) & F.col("_key").isNotNull()).collect()]
-    if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
-        _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
-    _HOT_CACHE[cache_key] = hot
-    return hot
+    columns = {str(k): F.col(k) if isinstance(k, str) else F.xxhash64(*k) for k in [key, *among]}
+    tags = {name: (df.select(column.alias("_key")).semanticHash(), fraction) for name, column in columns.items()}
+    if tags[str(key)] not in _HOT_CACHE:
+        sketched = [F.call_function("approx_top_k", column, F.lit(math.ceil(2 / fraction)), F.lit(max(1000, math.ceil(10 / fraction))))
+                    for column in columns.values()]
+        rows, *found = df.agg(F.count(F.lit(1)), *sketched).first()
+        least = max(2, math.ceil(fraction * rows))
+        for tag, counts in zip(tags.values(), found):
+            if len(_HOT_CACHE) >= _HOT_CACHE_SIZE:
+                _HOT_CACHE.pop(next(iter(_HOT_CACHE)))
+            _HOT_CACHE[tag] = sorted(c["item"] for c in counts or [] if c["item"] is not None and c["count"] >= least)
+    return _HOT_CACHE[tags[str(key)]]
 
 
 def split_hot_join(big: DataFrame, small: DataFrame, key: str | list[str], how: str = "inner",

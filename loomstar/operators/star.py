@@ -22,6 +22,14 @@ from loomstar.operators.skew import hot_keys, split_hot_join
 STAMPS = ["order_load_dttm", "customer_load_dttm", "craftsman_load_dttm", "product_load_dttm"]
 
 
+DIMENSION_IDS = ["customer_id", "craftsman_id", "product_id"]
+
+
+def hot_ids(fact: DataFrame, id_col: str) -> list:
+    """Values of one of `DIMENSION_IDS` with a large share of the fact; one pass counts all three."""
+    return hot_keys(fact, id_col, among=DIMENSION_IDS)
+
+
 def order_lines(
     fact: DataFrame,
     products: DataFrame,
@@ -54,10 +62,10 @@ def order_lines(
         p = products.select("product_id", "product_price", "product_type")
         c = craftsmen.select("craftsman_id")
         craftsman_how = "left_semi"
-    with_product = split_hot_join(f, p, "product_id", hot=hot_keys(fact, "product_id"),
+    with_product = split_hot_join(f, p, "product_id", hot=hot_ids(fact, "product_id"),
                                   salt_cols=["order_id"])
     joined = split_hot_join(with_product, c, "craftsman_id", craftsman_how,
-                            hot=hot_keys(fact, "craftsman_id"), salt_cols=["order_id"])
+                            hot=hot_ids(fact, "craftsman_id"), salt_cols=["order_id"])
     out = [
         "order_id", "customer_id", "craftsman_id", "product_id", "product_price", "product_type",
         "order_created_date", completion_days().alias("completion_days"), "order_status",
@@ -79,7 +87,7 @@ def joined_orders(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, cu
     """Order lines restricted to customers present in d_customer, at order grain."""
     lines = order_lines(fact, products, craftsmen, drop_undated=drop_undated)
     return split_hot_join(lines, existing_customers(customers), "customer_id", "left_semi",
-                          hot=hot_keys(fact, "customer_id"), salt_cols=["order_id"])
+                          hot=hot_ids(fact, "customer_id"), salt_cols=["order_id"])
 
 
 def order_detail(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, customers: DataFrame) -> DataFrame:
@@ -90,7 +98,7 @@ def order_detail(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, cus
         "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
         F.col("load_dttm").alias("customer_load_dttm"),
     )
-    joined = split_hot_join(lines, cust, "customer_id", hot=hot_keys(fact, "customer_id"), salt_cols=["order_id"])
+    joined = split_hot_join(lines, cust, "customer_id", hot=hot_ids(fact, "customer_id"), salt_cols=["order_id"])
     return joined.select(
         "order_id", "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
         "product_id", "product_price", "product_type", "craftsman_id", "completion_days", "order_status",
@@ -108,7 +116,7 @@ def changed_orders(fact: DataFrame, products: DataFrame, craftsmen: DataFrame, c
     cust = customers.select("customer_id", F.col("load_dttm").alias("customer_load_dttm"))
     newest = latest_stamp("lines_stamp", "customer_load_dttm")
     return (
-        split_hot_join(lines, cust, "customer_id", hot=hot_keys(fact, "customer_id"), salt_cols=["order_id"])
+        split_hot_join(lines, cust, "customer_id", hot=hot_ids(fact, "customer_id"), salt_cols=["order_id"])
         .select("order_id", "customer_id", newest.alias("newest_stamp"))
         .where(F.col("newest_stamp") > F.lit(mark))
     )

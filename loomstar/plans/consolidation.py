@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.operators.keys import max_id
-from loomstar.operators.skew import hot_keys, split_hot_join
-from loomstar.operators.star import order_lines
+from loomstar.operators.skew import split_hot_join
+from loomstar.operators.star import hot_ids, order_lines
 from loomstar.plans.graph_queries import identity_members
 from loomstar.plans.load import now_stamp, run_load
 from loomstar.sources import snapshots
@@ -41,7 +41,7 @@ def plan_members(customers: DataFrame, last_stored: int) -> tuple[DataFrame, Dat
 
 def moved_orders(fact: DataFrame, moves: DataFrame, stamp: dt.datetime) -> DataFrame:
     """The orders of removed members, now under the member kept and stamped anew."""
-    joined = split_hot_join(fact, moves, "customer_id", hot=hot_keys(fact, "customer_id"), salt_cols=["order_id"])
+    joined = split_hot_join(fact, moves, "customer_id", hot=hot_ids(fact, "customer_id"), salt_cols=["order_id"])
     return joined.withColumn("load_dttm", F.lit(stamp)).withColumn("customer_id", F.col("kept_id")).select(fact.columns)
 
 

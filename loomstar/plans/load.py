@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from loomstar import schemas
 from loomstar.operators.keys import assign_surrogate_keys, max_id
 from loomstar.operators.skew import hot_keys, split_hot_join
+from loomstar.operators.star import hot_ids
 from loomstar.operators.upsert import changed_rows, one_per_key, upsert
 from loomstar.sources import snapshots
 from loomstar.sources import wide as wd
@@ -94,11 +95,12 @@ def resolve_dimension_keys(staged: DataFrame, dims: dict[str, DataFrame]) -> Dat
     p = dims["d_product"].select("product_id", *wd.PRODUCT_KEY)
     rows = staged.select("order_created_date", "order_completion_date", "order_status", *wd.NATURAL_KEY_COLS)
     salt = wd.NATURAL_KEY_COLS + ["order_created_date", "order_completion_date", "order_status"]
-    with_c = split_hot_join(rows, c, wd.CRAFTSMAN_KEY, hot=hot_keys(staged, wd.CRAFTSMAN_KEY),
+    members = [key for _, _, key, _ in DIMENSIONS]
+    with_c = split_hot_join(rows, c, wd.CRAFTSMAN_KEY, hot=hot_keys(staged, wd.CRAFTSMAN_KEY, among=members),
                             salt_cols=salt)
-    with_u = split_hot_join(with_c, u, wd.CUSTOMER_KEY, hot=hot_keys(staged, wd.CUSTOMER_KEY),
+    with_u = split_hot_join(with_c, u, wd.CUSTOMER_KEY, hot=hot_keys(staged, wd.CUSTOMER_KEY, among=members),
                             salt_cols=salt)
-    with_p = split_hot_join(with_u, p, wd.PRODUCT_KEY, hot=hot_keys(staged, wd.PRODUCT_KEY),
+    with_p = split_hot_join(with_u, p, wd.PRODUCT_KEY, hot=hot_keys(staged, wd.PRODUCT_KEY, among=members),
                             salt_cols=salt)
     return with_p.select("product_id", "craftsman_id", "customer_id", "order_created_date", "order_completion_date",
                          "order_status")
@@ -166,7 +168,7 @@ def fact_with_natural_keys(wh: dict[str, DataFrame]) -> DataFrame:
     """f_order with its ids shown as the members' natural keys (NULL for dangling ids)."""
     rows = fact = wh["f_order"]
     for name, id_col, key, _ in DIMENSIONS:
-        rows = split_hot_join(rows, wh[name].select(id_col, *key), id_col, "left", hot=hot_keys(fact, id_col), salt_cols=["order_id"])
+        rows = split_hot_join(rows, wh[name].select(id_col, *key), id_col, "left", hot=hot_ids(fact, id_col), salt_cols=["order_id"])
     return rows.select(*wd.CUSTOMER_KEY, *wd.CRAFTSMAN_KEY, *wd.PRODUCT_KEY, "order_created_date",
                        "order_completion_date", "order_status", "load_dttm")
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.operators.skew import hot_keys, split_hot_join
+from loomstar.operators.skew import split_hot_join
+from loomstar.operators.star import hot_ids
 from loomstar.plans.load import DIMENSIONS
 from loomstar.sources.tables import read_warehouse
 from loomstar.sources.wide import NATURAL_KEY_COLS
@@ -54,7 +55,7 @@ def lost_orders(rejected: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
 
     fact = stored = wh["f_order"].where("order_created_date is not null").select("order_id", "order_created_date", *[d[1] for d in DIMENSIONS])
     for name, id_col, key, _ in DIMENSIONS:
-        stored = split_hot_join(stored, wh[name].select(id_col, *_digests(key)), id_col, hot=hot_keys(fact, id_col), salt_cols=["order_id"])
+        stored = split_hot_join(stored, wh[name].select(id_col, *_digests(key)), id_col, hot=hot_ids(fact, id_col), salt_cols=["order_id"])
     keys = []
     for kind in kinds:
         columns = kind.split(",") if kind else []

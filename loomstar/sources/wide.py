@@ -51,7 +51,7 @@ def join_source_three(orders: DataFrame, craftsmen: DataFrame, customers: DataFr
     o = conform(orders, SOURCE_SCHEMAS["source3_orders"], "source3_orders")
     c = conform(craftsmen, SOURCE_SCHEMAS["source3_craftsmans"], "source3_craftsmans")
     u = conform(customers, SOURCE_SCHEMAS["source3_customers"], "source3_customers")
-    made = split_hot_join(o, c, "craftsman_id", hot=hot_keys(o, "craftsman_id"), salt_cols=["order_id"])
+    made = split_hot_join(o, c, "craftsman_id", hot=hot_keys(o, "craftsman_id", among=["customer_id"]), salt_cols=["order_id"])
     return split_hot_join(made, u, "customer_id", hot=hot_keys(o, "customer_id"), salt_cols=["order_id"]).select(*W)
 
 

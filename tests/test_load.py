@@ -321,6 +321,24 @@ def test_split_hot_join_equals_plain_join(spark, how):
     assert rows == want
 
 
+def test_hot_keys_of_several_columns_in_one_pass(spark):
+    from loomstar.operators import skew
+
+    rows = spark.range(100_000).select(
+        F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 7 == 0, None).otherwise(F.col("id") + 10).alias("a"),
+        F.when(F.col("id") % 500 == 0, "x").otherwise(F.col("id").cast("string")).alias("b"), F.col("id").alias("c"))
+    tracker, group = spark.sparkContext.statusTracker(), "hot keys"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        assert skew.hot_keys(rows, "a", among=["a", "b", "c", ["a", "b"]]) == [7]
+        jobs = len(tracker.getJobIdsForGroup(group))
+        assert skew.hot_keys(rows, "b") == ["x"] and skew.hot_keys(rows, "c") == [] == skew.hot_keys(rows, ["a", "b"])
+        assert len(tracker.getJobIdsForGroup(group)) == jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert skew.hot_keys(rows.where("a < 0"), "a") == []
+
+
 def test_touch_unchanged_restamps_matched_rows(spark):
     d = dt.date
     stored = _dim(spark, [(1, "A", "street", d(1990, 1, 1), "a@x.test", OLD)])
