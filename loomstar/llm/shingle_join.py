@@ -37,7 +37,7 @@ COUNTED = 4_000_000   # shingles counted at once in a task
 BLOCK = 50_000        # words hashed at once
 MORE = 5              # percent of its shingles that a set is placed at beyond what finds a partner
 CELL = 2_000_000      # shingles of the sets that one tree holds
-PAGES = 2048          # bitmaps of 32,768 bits in the filter before texts are moved: 8 MB at most
+PAGES = 2048          # bitmaps of 32,768 bits in the filter before texts or tokens are moved: 8 MB at most
 
 
 HALF = np.uint64(1 << 63)
@@ -190,18 +190,18 @@ def _written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`texts` without most of the rows that have no partner in `wanted` by `row`, moving none of them.
+def _likely(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`large` without most of the rows that have no partner in `wanted` by `key`, moving none of them.
 
-    Bitmaps of hashed rows tell them. The join that follows decides, so a corpus that fills the
-    bitmaps only has more texts moved.
+    Bitmaps of hashed keys tell them. The join that follows decides, so a corpus that fills the
+    bitmaps only has more rows moved.
     """
-    at = F.pmod(F.xxhash64("row"), F.lit(PAGES << 15))
+    at = F.pmod(F.xxhash64(key), F.lit(PAGES << 15))
     page, bit = F.shiftright(at, 15), at.bitwiseAND(F.lit((1 << 15) - 1))
     pages = wanted.select(page.alias("page"), bit.alias("bit")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
     byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     known = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
-    return texts.join(F.broadcast(pages), (page == F.col("page")) & known, "left_semi")
+    return large.join(F.broadcast(pages), (page == F.col("page")) & known, "left_semi")
 
 
 def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: int) -> DataFrame:
@@ -220,7 +220,7 @@ def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: i
                     rows[known] = tokens.tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], names=["id", "tokens"])
 
-    texts = _likely(docs.select(row_id("text").alias("row"), "text"), wanted).join(wanted, "row")
+    texts = _likely(docs.select(row_id("text").alias("row"), "text"), wanted, "row").join(wanted, "row")
     return texts.select("id", "text").mapInArrow(scan, "id long, tokens binary")
 
 
@@ -237,7 +237,8 @@ def _compare(cells: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
 
     whole = Window.partitionBy("family", "one", "two")
     several = cells.withColumn("several", F.min("label").over(whole) != F.max("label").over(whole)).where("several").drop("several")
-    return _written(several).join(tokens, "id").groupBy("family", "one", "two").applyInArrow(links, "src long, dst long").checkpoint()
+    several = _written(several)
+    return several.join(_likely(tokens, several, "id"), "id").groupBy("family", "one", "two").applyInArrow(links, "src long, dst long").checkpoint()
 
 
 def _in_parts(sets: DataFrame, label: str) -> DataFrame:

@@ -85,6 +85,6 @@ def test_tree_finds_all_links(percent):
 def test_texts_are_filtered_before_they_move(spark):
     texts = spark.range(-5000, 5000).selectExpr("id AS row", "CAST(id AS STRING) AS text")
     wanted = texts.where("row % 100 = 0").select("row")
-    left = {r.row for r in shingle_join._likely(texts, wanted).collect()}
+    left = {r.row for r in shingle_join._likely(texts, wanted, "row").collect()}
     assert {r.row for r in wanted.collect()} <= left and len(left) < 200
-    assert shingle_join._likely(texts, wanted.where("row is null")).count() == 0
+    assert shingle_join._likely(texts, wanted.where("row is null"), "row").count() == 0
