@@ -7,10 +7,15 @@ quarter, and only sets that meet others at enough places stay. The order puts fr
 last: a licence text in a third of all documents is no place, except for documents that hold little
 else.
 
-Sets that share places, directly or through others, form a family. A signature tree compares the
+In a large corpus many sets still meet by chance, through passages that few others hold. So the sets
+left are placed once more, at runs of shingles that are neighbours in the order. Similar sets keep
+some of these runs, while a passage shared by otherwise different texts is torn apart by their own
+shingles.
+
+Sets that share runs, directly or through others, form a family. A signature tree compares the
 sets of a family exactly, each moved there once. A family too large for one tree is cut into parts:
 first each part is compared in itself, then one set of each group found, and at last those parts that
-share a place and still hold different groups. So a family of near copies never meets as a whole.
+share a run and still hold different groups. So a family of near copies never meets as a whole.
 
 Equal sets are one from the start, and places that hold the same sets count once.
 """
@@ -29,6 +34,7 @@ from pyspark.sql import functions as F
 from loomstar.llm.signature_tree import SignatureTree
 from loomstar.llm.text import ids_and_bytes, row_id, spaced_words
 from loomstar.operators.graph import connected_components, star_edges
+from loomstar.operators.key_filter import likely_matches as _likely
 from loomstar.operators.skew import split_hot_join
 from loomstar.sources.snapshots import work_root
 
@@ -37,7 +43,6 @@ COUNTED = 4_000_000   # shingles counted at once in a task
 BLOCK = 50_000        # words hashed at once
 MORE = 5              # percent of its shingles that a set is placed at beyond what finds a partner
 CELL = 2_000_000      # shingles of the sets that one tree holds
-PAGES = 2048          # bitmaps of 32,768 bits in the filter before texts or tokens are moved: 8 MB at most
 
 
 HALF = np.uint64(1 << 63)
@@ -176,7 +181,11 @@ def _meeting(placed: DataFrame, percent: int) -> DataFrame:
 def _shared_places(placed: DataFrame, percent: int) -> DataFrame:
     """place, id and size wherever similar sets can meet, no two places alike."""
     shared = _meeting(placed.select(F.explode("places").alias("place"), "id", "size"), percent)
-    shared = _meeting(shared, percent).checkpoint()  # again without the sets that had too few
+    return _different_places(_meeting(shared, percent).checkpoint())  # again without the sets that had too few
+
+
+def _different_places(shared: DataFrame) -> DataFrame:
+    """`shared` (place, id) with one place of those that hold the same sets."""
     same = shared.groupBy("place").agg(F.count("id").alias("sets"), F.bit_xor(F.xxhash64("id")).alias("which"))
     kept = same.groupBy("sets", "which").agg(F.min("place").alias("place"))
     return split_hot_join(shared, kept.select("place"), "place", "left_semi", salt_cols=["id"]).checkpoint()
@@ -190,20 +199,6 @@ def _written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _likely(large: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """`large` without most of the rows that have no partner in `wanted` by `key`, moving none of them.
-
-    Bitmaps of hashed keys tell them. The join that follows decides, so a corpus that fills the
-    bitmaps only has more rows moved.
-    """
-    at = F.pmod(F.xxhash64(key), F.lit(PAGES << 15))
-    page, bit = F.shiftright(at, 15), at.bitwiseAND(F.lit((1 << 15) - 1))
-    pages = wanted.select(page.alias("page"), bit.alias("bit")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    known = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
-    return large.join(F.broadcast(pages), (page == F.col("page")) & known, "left_semi")
-
-
 def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: int) -> DataFrame:
     """id and tokens of the sets at shared places, from one document each."""
     wanted = placed.where("places is not null").join(shared.select("id").distinct(), "id", "left_semi") \
@@ -224,6 +219,43 @@ def _tokens_of(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: i
     return texts.select("id", "text").mapInArrow(scan, "id long, tokens binary")
 
 
+def shingle_runs(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of runs of neighbouring shingles, at least one of them common to any two similar sets.
+
+    A shingle that only one of two sets holds breaks as many runs of that set as a run has shingles,
+    and one fewer of the other set. That leaves similar sets at least `rest` percent of their runs, so
+    the last ones in the order of their hashes are not needed. Small sets could lose all; they have
+    runs that reach beyond their ends, too, and keep every one.
+    """
+    length = max(1, (100 // max(1, 100 - percent) + 1) // 2)
+    rest = 100 - length * (100 - percent)
+    small = len(tokens) * rest * percent < 10_000 * length
+    if small:
+        ends = np.zeros(length - 1, np.uint64)
+        tokens = np.concatenate([ends, tokens, ends])
+    count = len(tokens) - length + 1
+    runs = np.zeros(count, np.uint64)
+    for k, factor in enumerate(_powers(_BASE, length + 1)[1:]):
+        runs += tokens[k:k + count] * factor
+    if small:
+        return runs
+    common = -(-len(tokens) * rest // 100) - length + 1
+    return np.sort(runs)[:count - common + 1]
+
+
+def _shared_runs(tokens: DataFrame, percent: int) -> DataFrame:
+    """place and id wherever sets of `tokens` have a run of neighbouring shingles in common."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for known, raw in ids_and_bytes(batch):
+                runs = shingle_runs(np.frombuffer(raw, np.uint64), percent).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(np.full(len(runs), known))], names=["place", "id"])
+
+    by_place = Window.partitionBy("place")
+    runs = tokens.select("id", "tokens").mapInArrow(scan, "place long, id long")
+    return _different_places(runs.withColumn("sets", F.count("id").over(by_place)).where("sets > 1").drop("sets").checkpoint())
+
+
 def _compare(cells: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) that join the similar sets within each cell of `cells` (family, one, two, id, label).
 
@@ -249,7 +281,7 @@ def _in_parts(sets: DataFrame, label: str) -> DataFrame:
 
 
 def _meeting_parts(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """Cells of two parts each, for all parts of `sets` (family, id, size, label) that share a place."""
+    """Cells of two parts each, for all parts of `sets` (family, id, size, label) that share a place in `shared`."""
     before = Window.partitionBy("family").orderBy("label", "id")
     parts = sets.withColumn("part", F.floor(F.sum("size").over(before) / F.lit(float(CELL))).cast("int")).checkpoint()
     at = shared.join(parts, "id").select("family", "place", "part").distinct().checkpoint()
@@ -262,7 +294,8 @@ def _meeting_parts(shared: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, placed: DataFrame, shared: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (src, dst) that join all similar sets into groups."""
     tokens = _tokens_of(docs, placed, shared, shingle).checkpoint()
-    sets = shared.select("id", "size").distinct().checkpoint()
+    sizes, shared = shared.select("id", "size").distinct(), _shared_runs(tokens, percent)
+    sets = sizes.join(shared.select("id").distinct(), "id", "left_semi").checkpoint()
 
     def grouped(members: DataFrame, links: DataFrame, name: str) -> DataFrame:
         labels = connected_components(members.select(F.col("id").alias("node")), links)

@@ -88,3 +88,25 @@ def test_texts_are_filtered_before_they_move(spark):
     left = {r.row for r in shingle_join._likely(texts, wanted, "row").collect()}
     assert {r.row for r in wanted.collect()} <= left and len(left) < 200
     assert shingle_join._likely(texts, wanted.where("row is null"), "row").count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 80, 95, 100])
+def test_similar_sets_share_a_run(percent):
+    numbers = np.random.default_rng(percent)
+    for _ in range(3000):
+        size = int(numbers.integers(1, 60))
+        common = int(numbers.integers(-(-percent * size // 100), size + 1))
+        own = int(numbers.integers(0, 100 * common // percent - size + 1))
+        hashes = numbers.integers(0, 1 << 63, size + own, np.uint64)
+        one, two = np.sort(hashes[:size]), np.sort(np.concatenate([hashes[:common], hashes[size:]]))
+        assert np.intersect1d(shingle_join.shingle_runs(one, percent), shingle_join.shingle_runs(two, percent)).size
+
+
+def test_passages_shared_by_chance_make_no_family(spark):
+    numbers = np.random.default_rng(5)
+    passages = numbers.integers(0, 1 << 63, (60, 20), np.uint64)
+    # Each set has one passage in common with the set before and one with the set after.
+    sets = [np.sort(np.concatenate([passages[k], passages[(k + 1) % 60], numbers.integers(0, 1 << 63, 360, np.uint64)])) for k in range(60)]
+    near = np.sort(np.concatenate([sets[7][:390], numbers.integers(0, 1 << 63, 10, np.uint64)]))
+    tokens = spark.createDataFrame([(k, bytearray(s.tobytes())) for k, s in enumerate([*sets, near])], "id long, tokens binary")
+    assert {r.id for r in shingle_join._shared_runs(tokens, 80).collect()} == {7, 60}
