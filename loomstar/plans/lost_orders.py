@@ -7,11 +7,13 @@ the rejected row does name: its date and those of its natural-key columns that a
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.operators.skew import split_hot_join
-from loomstar.operators.star import hot_ids
+from loomstar.operators.key_filter import likely_matches
 from loomstar.plans.load import DIMENSIONS
 from loomstar.sources.tables import read_warehouse
 from loomstar.sources.wide import NATURAL_KEY_COLS
@@ -29,47 +31,57 @@ GROUP BY source, order_id
 """
 
 
-def _digests(columns: list[str]) -> list[Column]:
-    """A 64-bit hash per column, so that long texts don't travel; NULL stays NULL."""
-    return [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in columns]
+def _named(columns: list[str]) -> Column:
+    return F.concat_ws(",", *[F.when(F.col(c).isNotNull(), F.lit(c)) for c in columns])
+
 
+def _subsets(columns: list[str], least: int = 0) -> list[tuple[str, ...]]:
+    return [part for size in range(least, len(columns) + 1) for part in combinations(columns, size)]
 
-def _key(named: Column, columns: list[str]) -> Column:
-    """128-bit key of the columns that `named` lists; Spark's hash passes over NULLs."""
-    return F.struct(*[F.xxhash64(F.lit(half), named, *columns).alias(half) for half in ("high", "low")])
+
+def _members_named(rows: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
+    """key, order_created_date and the ids of members that each of `rows` names.
+
+    These are its completely named members or, if there are none, all that fit one incomplete name.
+    Other ids are NULL. Rows that name a member the warehouse doesn't have drop.
+    """
+    whole = {name: reduce(Column.__and__, [F.col(c).isNotNull() for c in key]) for name, _, key, _ in DIMENSIONS}
+    partly = F.coalesce(*[F.when(_named(key) != "", F.lit(name)) for name, _, key, _ in DIMENSIONS])
+    only = F.when(~reduce(Column.__or__, whole.values()), partly)
+    found = rows.select("key", "order_created_date", *[
+        F.when(whole[name] | only.eqNullSafe(F.lit(name)), F.xxhash64(_named(key), *key)).alias(name) for name, _, key, _ in DIMENSIONS])
+    for name, id_col, key, _ in DIMENSIONS:
+        names = [F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in part]), F.xxhash64(F.lit(",".join(part)), *part))
+                 for part in _subsets(key, 1)]
+        members = wh[name].select(id_col, F.explode(F.array(*names)).alias(name))
+        found = found.join(members, name, "left").where(F.col(name).isNull() | F.col(id_col).isNotNull()).drop(name)
+    return found
 
 
 def lost_orders(rejected: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
     """Orders of `rejected` that no stored order matches: source, order_id, rejections,
     last_rejected and price.
 
-    Each set of named columns that occurs (128 at most, however many rows there are) gives the
-    stored orders one key, so a rejected row finds its order by equality, whatever it lacks. Keys
-    that nobody asks for are dropped before anything else is done with them.
+    Rejected rows are few next to the stored orders. So the names in them are looked up in the
+    dimensions, and stored orders are found by date and the ids known. Only stored orders found
+    that way are moved and compared with everything that the rejected row names.
     """
-    named = F.concat_ws(",", *[F.when(F.col(c).isNotNull(), F.lit(c)) for c in NATURAL_KEY_COLS])
-    rows = rejected.select("source", "order_id", "load_dttm", "product_price", "order_created_date", named.alias("named"),
-                           F.struct(*_digests(NATURAL_KEY_COLS)).alias("digests")) \
-        .withColumn("key", _key(F.col("named"), [f"digests.{c}" for c in NATURAL_KEY_COLS])).drop("digests")
-    kinds = [r["named"] for r in rows.select("named").distinct().collect()]
+    content = ["order_created_date", *NATURAL_KEY_COLS]
+    key = F.struct(*[F.xxhash64(F.lit(half), _named(content), *content).alias(half) for half in ("high", "low")])
+    rows = rejected.withColumn("key", F.when(F.col("order_created_date").isNotNull(), key))
+    asked = rows.where("key is not null").select("key", *content).distinct()
 
-    fact = stored = wh["f_order"].where("order_created_date is not null").select("order_id", "order_created_date", *[d[1] for d in DIMENSIONS])
-    for name, id_col, key, _ in DIMENSIONS:
-        stored = split_hot_join(stored, wh[name].select(id_col, *_digests(key)), id_col, hot=hot_ids(fact, id_col), salt_cols=["order_id"])
-    keys = []
-    for kind in kinds:
-        columns = kind.split(",") if kind else []
-        complete = F.lit(True)
-        for c in columns:
-            complete = complete & F.col(c).isNotNull()
-        keys.append(F.when(complete, _key(F.lit(kind), columns)))
-    join_on = ["order_created_date", "key"]
-    if keys:
-        stored = stored.select("order_created_date", F.explode(F.array(*keys)).alias("key"))
-    else:  # nothing was rejected
-        stored = rows.select(*join_on)
-    arrived = stored.join(rows.select(*join_on).distinct(), join_on, "left_semi").distinct().withColumn("arrived", F.lit(True))
-    return rows.join(arrived, join_on, "left").groupBy("source", "order_id").agg(
+    ids = [id_col for _, id_col, _, _ in DIMENSIONS]
+    places = _members_named(asked, wh).select("key", F.xxhash64(_named(ids), "order_created_date", *ids).alias("place"))
+    stored = wh["f_order"].where("order_created_date is not null").select(
+        F.col("order_created_date").alias("_order_created_date"), *ids,
+        F.explode(F.array(*[F.xxhash64(F.lit(",".join(part)), "order_created_date", *part) for part in _subsets(ids)])).alias("place"))
+    near = likely_matches(stored, places, "place").join(places, "place").drop("place").distinct()
+    for name, id_col, columns, _ in DIMENSIONS:
+        near = near.join(wh[name].select(id_col, *[F.col(c).alias(f"_{c}") for c in columns]), id_col)
+    same = reduce(Column.__and__, [F.col(c).isNull() | (F.col(c) == F.col(f"_{c}")) for c in content])
+    arrived = near.join(asked, "key").where(same).select("key").distinct().withColumn("arrived", F.lit(True))
+    return rows.join(arrived, "key", "left").groupBy("source", "order_id").agg(
         F.count("*").alias("rejections"), F.max("load_dttm").alias("last_rejected"), F.max("product_price").alias("price"),
         F.max("arrived").alias("arrived")).where("arrived is null").drop("arrived")
 
