@@ -199,7 +199,8 @@ def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
             run = f"{snaps}/{ld.stamp_name(stamp)}-{source}"
             if not snapshots.is_committed(spark, run):
                 stored = snapshots.latest_committed(spark, snaps) or root
-                ld.load_staged(spark, rows_of(df).distinct(), stored, run, stamp, meta={"source": source, "epoch": epoch})
+                staged = spark.read.parquet(snapshots.write_table(rows_of(df).distinct(), f"{run}/_staging", "staged"))
+                ld.load_staged(spark, staged, stored, run, stamp, meta={"source": source, "epoch": epoch})
 
         _run(read_stream(spark, root, source), f"{folder}/{source}", batch)
     latest = snapshots.latest_committed(spark, snaps)

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 
 import golden
@@ -14,7 +15,7 @@ from loomstar.operators.upsert import AmbiguousSource, one_per_key, upsert
 from loomstar.plans import load
 from loomstar.sources import wide
 from loomstar.sources.fact_months import FactMonths
-from loomstar.sources.tables import SOURCE_SCHEMAS, SchemaMismatch, conform, read_warehouse
+from loomstar.sources.tables import SOURCE_SCHEMAS, SchemaMismatch, conform, read_sources, read_warehouse
 
 T1 = dt.datetime(2027, 1, 1, 2, 0, tzinfo=dt.timezone.utc)
 T2 = dt.datetime(2027, 1, 2, 2, 0, tzinfo=dt.timezone.utc)
@@ -29,6 +30,29 @@ def test_unify_sources_matches_union(spark, sf):
     assert_same(load.unify_sources(spark, root), duck(root), UNION_SQL)
 
 
+def test_equal_rows_are_staged_once_whatever_source_delivers_them(spark, monkeypatch):
+    """Made-up batch: two sources deliver the same orders, some without an id, from a catalogue with repeats."""
+    sources = read_sources(spark, data_root("sf0.001"))
+    rows = sources["source1_craft_market_wide"].limit(200).withColumn("order_id", F.when(F.col("order_id") % 7 > 0, F.col("order_id"))) \
+        .checkpoint()
+    items = rows.select(sources["source2_masters_products"].columns)
+    sources |= {"source1_craft_market_wide": rows.union(rows.withColumn("order_status", F.lit("other"))),
+                "source2_masters_products": items.union(items),
+                "source2_orders_customers": rows.select(sources["source2_orders_customers"].columns)}
+    want = Counter(r for part in wide.source_rows(sources).values() for r in {tuple(r) for r in part.collect()})
+    assert max(want.values()) > 1
+    assert Counter(map(tuple, wide.unify_sources(sources).collect())) == Counter(set(want))
+    monkeypatch.setattr(wide, "MOST_REPEATED", 0)
+    assert Counter(map(tuple, wide.unify_sources(sources).collect())) == Counter(set(want))
+
+
+def test_a_load_reads_the_staged_batch_where_it_is(spark):
+    root = data_root("sf0.001")
+    run = load.run_load(spark, root, root, T1)
+    assert not os.path.exists(f"{run}/_staging/staged.parquet")
+    assert os.path.exists(f"{load._staging(spark, root)}/staged.parquet")
+
+
 def test_schema_validation_rejects_wrong_types(spark):
     bad = spark.createDataFrame([(1, "x")], "order_id bigint, order_created_date string")
     with pytest.raises(SchemaMismatch):
