@@ -436,3 +436,18 @@ def test_changed_source_file_gives_a_new_load(spark, scratch_dir):
     second = load.run_load(spark, scratch_dir, scratch_dir, T1)
     assert second != first
     assert read_warehouse(spark, second)["f_order"].count() < read_warehouse(spark, first)["f_order"].count()
+
+
+def test_orders_find_their_members_by_short_codes(spark):
+    """NULL keys name nobody, and no join moves the descriptions."""
+    staged = spark.createDataFrame([("B", "b@y.example", "A", "a@x.example", "cup", d, Decimal(5), "created") for d in ("blue", None, "red")],
+                                   "customer_name string, customer_email string, craftsman_name string, craftsman_email string, product_name string, "
+                                   "product_description string, product_price decimal(15,2), order_status string")
+    dims = {"d_customer": staged.select(F.lit(1).alias("customer_id"), "customer_name", "customer_email").distinct(),
+            "d_craftsman": staged.select(F.lit(2).alias("craftsman_id"), "craftsman_name", "craftsman_email").distinct(),
+            "d_product": staged.where("product_description = 'blue' or product_description is null")
+            .select(F.lit(3).alias("product_id"), "product_name", "product_description", "product_price")}
+    found = load.with_member_ids(staged, dims, ["order_status"], "left")
+    assert sorted(map(tuple, found.select("customer_id", "craftsman_id", F.coalesce("product_id", F.lit(0))).collect())) == [(1, 2, 0), (1, 2, 0), (1, 2, 3)]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("product_description" in line for line in joins)
