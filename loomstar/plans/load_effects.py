@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.operators.report import monthly_measures
+from loomstar.functions import platform_fee, status_is
+from loomstar.operators.key_filter import likely_matches
+from loomstar.operators.keys import max_id
 from loomstar.operators.star import order_lines
-from loomstar.plans.load import fact_with_natural_keys, now_stamp, run_load
+from loomstar.plans.load import DIMENSIONS, fact_with_natural_keys, now_stamp, run_load
 from loomstar.sources import wide as wd
 from loomstar.sources.tables import read_sources, read_warehouse
 
@@ -18,12 +20,29 @@ TOTALS = ["orders", "done", "gross", "platform_money"]
 OUTCOMES = ["orphaned", "rejected", "superseded", "stored"]  # the first that applies counts
 
 
-def monthly_totals(wh: dict[str, DataFrame]) -> DataFrame:
-    """The report's orders, finished orders, spend and fees, summed per month."""
-    measures = monthly_measures(order_lines(wh["f_order"], wh["d_product"], wh["d_craftsman"]))
-    return measures.join(wh["d_customer"].select("customer_id"), "customer_id", "left_semi").groupBy("report_period").agg(
-        F.sum("count_order").alias("orders"), F.sum("count_order_done").alias("done"),
-        F.sum("customer_money").cast("decimal(25,2)").alias("gross"), F.sum("platform_money").alias("platform_money"))
+def monthly_totals(before: dict[str, DataFrame], after: dict[str, DataFrame], stamp: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The report's orders, finished orders, spend and fees per month, of a warehouse before and after the load `stamp`.
+
+    A load keeps ids and prices of stored members. So most orders count alike in both states and are joined
+    to their members once; only orders that the load changed are read from both.
+    """
+    changed = after["f_order"].where(F.col("load_dttm") == F.lit(stamp)).select("order_id")
+    replaced = likely_matches(before["f_order"], changed, "order_id").join(changed, "order_id", "left_semi")
+    facts = after["f_order"].unionByName(replaced.withColumn("load_dttm", F.lit(None).cast("timestamp")))
+    lines = order_lines(facts, after["d_product"], after["d_craftsman"], with_stamps=True)
+    known = [F.col(id_col) <= max_id(before[name], id_col) for name, id_col, _, _ in DIMENSIONS]
+    is_new = F.coalesce(F.col("order_load_dttm") == F.lit(stamp), F.lit(False))
+    states = {"before": reduce(Column.__and__, known, ~is_new), "after": F.col("order_load_dttm").isNotNull()}
+    per_customer = lines.groupBy("customer_id", "report_period").agg(*[total for name, holds in states.items() for total in (
+        F.count_if(holds).alias(f"orders_{name}"), F.count_if(holds & status_is("done")).alias(f"done_{name}"),
+        F.sum(F.when(holds, F.col("product_price"))).cast("decimal(25,2)").alias(f"gross_{name}"))])
+    totals = per_customer.join(after["d_customer"].select("customer_id"), "customer_id", "left_semi").groupBy("report_period").agg(
+        *[total for name in states for total in (
+            F.sum(f"orders_{name}").alias(f"orders_{name}"), F.sum(f"done_{name}").alias(f"done_{name}"),
+            F.sum(f"gross_{name}").cast("decimal(25,2)").alias(f"gross_{name}"),
+            F.sum(platform_fee(F.col(f"gross_{name}"))).alias(f"platform_money_{name}"))]).checkpoint()
+    one, two = (totals.select("report_period", *[F.col(f"{c}_{name}").alias(c) for c in TOTALS]) for name in states)
+    return one, two
 
 
 def changed_months(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -39,8 +58,9 @@ def changed_months(before: DataFrame, after: DataFrame) -> DataFrame:
 def restated_months(spark: SparkSession, root: str, stamp: dt.datetime | None = None) -> DataFrame:
     """Months whose published figures change when the batch under `root` is loaded, so that
     they can be corrected: the totals of the stored warehouse and those after the load."""
-    loaded = run_load(spark, root, root, stamp or now_stamp())
-    return changed_months(monthly_totals(read_warehouse(spark, root)), monthly_totals(read_warehouse(spark, loaded)))
+    stamp = stamp or now_stamp()
+    loaded = run_load(spark, root, root, stamp)
+    return changed_months(*monthly_totals(read_warehouse(spark, root), read_warehouse(spark, loaded), stamp))
 
 
 def order_outcomes(sources: dict[str, DataFrame], wh: dict[str, DataFrame]) -> DataFrame:
