@@ -12,7 +12,7 @@ from loomstar.functions import platform_fee, status_is
 from loomstar.operators.key_filter import likely_matches
 from loomstar.operators.keys import max_id
 from loomstar.operators.star import order_lines
-from loomstar.plans.load import DIMENSIONS, fact_with_natural_keys, now_stamp, run_load
+from loomstar.plans.load import DIMENSIONS, FACT_MATCH_KEY, now_stamp, run_load, with_member_ids
 from loomstar.sources import wide as wd
 from loomstar.sources.tables import read_sources, read_warehouse
 
@@ -76,13 +76,15 @@ def order_outcomes(sources: dict[str, DataFrame], wh: dict[str, DataFrame]) -> D
     state = ["order_completion_date", "order_status"]
     joined = reduce(DataFrame.unionByName, [
         rows.select(F.lit(tag).alias("source"), "order_id", *wd.ORDER_MATCH_KEY, *state)
-        for tag, rows in wd.source_rows(sources).items()]).distinct()
-    facts = fact_with_natural_keys(wh).select(*[F.col(c).alias(f"_{c}") for c in wd.ORDER_MATCH_KEY + state]).distinct() \
-        .withColumn("_held", F.lit(True))
-    same = [F.col(c) == F.col(f"_{c}") for c in wd.ORDER_MATCH_KEY] + [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in state]
-    place = F.when(wd.has_null_key(), 1).when(F.col("order_created_date").isNotNull() & F.col("_held").isNull(), 2).otherwise(3)
-    known = joined.join(facts, reduce(lambda a, b: a & b, same), "left") \
-        .groupBy("source", "order_id").agg(F.min(place).alias("_place"))
+        for tag, rows in wd.source_rows(sources).items()])
+    # One delivered row; it can name several stored members, of which one may hold the fact.
+    row = ["source", "order_id", "_rejected", "_members", "order_created_date", *state]
+    named = with_member_ids(joined.withColumns({"_rejected": wd.has_null_key(), "_members": F.xxhash64(*wd.NATURAL_KEY_COLS)}), wh, row, "left")
+    facts = wh["f_order"].select(*[F.col(c).alias(f"_{c}") for c in FACT_MATCH_KEY + state], F.lit(True).alias("_held"))
+    same = [F.col(c) == F.col(f"_{c}") for c in FACT_MATCH_KEY] + [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in state]
+    place = F.when(F.col("_rejected"), 1).when(F.col("order_created_date").isNotNull() & F.col("_held").isNull(), 2).otherwise(3)
+    known = named.join(facts, reduce(lambda a, b: a & b, same), "left").groupBy(*row).agg(F.max(place).alias("_place")) \
+        .groupBy("source", "order_id").agg(F.min("_place").alias("_place"))
     outcome = F.array(*map(F.lit, OUTCOMES))[F.coalesce("_place", F.lit(0))]
     return delivered.join(known, ["source", "order_id"], "left").select("source", "order_id", outcome.alias("outcome"))
 
