@@ -73,25 +73,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, seed_label: str | N
     return split_hot_join(placed.select("node", "centre"), labels, "centre", salt_cols=["node"]).select("node", "label")
 
 
-def pagerank(edges: DataFrame, iterations: int = 50, damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
-    """Weighted PageRank over an undirected graph given as (src, dst, w) with both directions.
+def bipartite_pagerank(edges: DataFrame, iterations: int = 50, damping: float = 0.85, checkpoint_every: int = 5) -> DataFrame:
+    """Weighted PageRank of the `right` nodes of an undirected graph whose edges (left, right, w) link two kinds of nodes.
 
     Every node passes `damping` of its score to its neighbours in proportion to edge weight,
     then every node gains (1 - damping) / N. Starts at 1 / N and runs exactly `iterations`
-    rounds. Returns node, score.
+    rounds. Scores of one side depend on those of the other side a round before, so each round
+    computes only the side that the result needs. Returns right, score.
     """
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_wsum"))
-    shares = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("share")) \
-        .checkpoint(eager=True)
-    nodes = shares.select(F.col("src").alias("node")).distinct().checkpoint(eager=True)
-    n = nodes.count()
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score"))
-    base = (1.0 - damping) / n
+    sums = {side: edges.groupBy(side).agg(F.sum("w").alias(f"{side}_sum")).checkpoint(eager=True) for side in ("left", "right")}
+    n = sum(total.count() for total in sums.values())
+    shares = edges.join(sums["left"], "left").join(sums["right"], "right") \
+        .select("left", "right", *[(F.col("w") / F.col(f"{side}_sum")).alias(f"{side}_share") for side in sums]).checkpoint(eager=True)
+    giver, taker = ("right", "left") if iterations % 2 == 0 else ("left", "right")
+    scores = sums[giver].select(giver, F.lit(1.0 / n).alias("score"))
     for i in range(iterations):
-        passed = shares.join(scores.withColumnRenamed("node", "src"), "src") \
-            .groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("_in"))
-        scores = nodes.join(passed.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"))
+        passed = shares.join(scores, giver).groupBy(taker).agg(F.sum(F.col("score") * F.col(f"{giver}_share")).alias("_in"))
+        scores = passed.select(taker, (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("_in")).alias("score"))
+        giver, taker = taker, giver
         if (i + 1) % checkpoint_every == 0:
             scores = scores.checkpoint(eager=True)
     return scores

@@ -85,11 +85,8 @@ def customer_craftsman_components(spark: SparkSession, root: str) -> DataFrame:
 
 def craftsman_rank(spark: SparkSession, root: str, iterations: int = 50, damping: float = 0.85) -> DataFrame:
     """PageRank of craftsmen in the customer-craftsman graph weighted by joined order counts."""
-    pairs = _pairs(spark, root)
-    one_way = pairs.select(_customer_node("customer_id").alias("src"), _craftsman_node("craftsman_id").alias("dst"), "w")
-    edges = one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
-    scores = graph.pagerank(edges, iterations=iterations, damping=damping)
-    crafts = scores.where(F.col("node") % 2 == 1).select(
-        F.shiftright("node", 1).alias("craftsman_id"), "score", (-F.col("score")).alias("_neg"))
+    edges = _pairs(spark, root).select(F.col("customer_id").alias("left"), F.col("craftsman_id").alias("right"), "w").checkpoint(eager=True)
+    scores = graph.bipartite_pagerank(edges, iterations=iterations, damping=damping)
+    crafts = scores.select(F.col("right").alias("craftsman_id"), "score", (-F.col("score")).alias("_neg"))
     ranked = assign_surrogate_keys(crafts, ["_neg", "craftsman_id"], "rank", 0)
     return ranked.select("craftsman_id", "score", F.col("rank").cast("int"))
