@@ -217,6 +217,14 @@ def test_dimension_change_preview_totals(spark):
             members.dropna(subset=key).select(*key).distinct().count()
 
 
+def test_dimension_change_preview_moves_no_texts(spark):
+    preview = load.dimension_change_preview(spark, data_root("sf0.001"))
+    plan = preview._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    # One shuffle of codes for each dimension, and one of the few members without a key.
+    assert len(moved) == 6 and sum("_id_0" in line for line in moved) == 3
+
+
 def test_decimal_mean_is_exact(spark):
     from loomstar.functions import half_away_mean
 
